@@ -32,6 +32,9 @@ def compose(body: str, *steps: str) -> str:
 
 # Steps other statements may use, in dependency order.
 STEPS = (
+    "table_shape",
+    "null_counts",
+    "column_quantiles",
     "clean_ratings",
     "current_verdicts",
     "labelled_ratings",
