@@ -27,6 +27,9 @@ def compose(body: str, *steps: str) -> str:
     if not steps:
         return body
     ctes = ",\n".join(f"{s} AS (\n{load(s)}\n)" for s in steps)
+    if body.lstrip()[:4].upper() == "WITH":
+        # The body's own CTEs follow the steps in the same WITH clause.
+        return f"WITH {ctes},\n{body.lstrip()[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
 
 
