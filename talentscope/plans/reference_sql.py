@@ -43,6 +43,10 @@ STEPS = (
     "labelled_ratings",
     "outfield_ratings",
     "feature_table",
+    "wide_cells",
+    "mean_scores",
+    "correlation_matrix",
+    "stratified_folds",
 )
 
 
