@@ -47,6 +47,7 @@ STEPS = (
     "mean_scores",
     "correlation_matrix",
     "stratified_folds",
+    "parsed_sheet_lines",
 )
 
 

@@ -102,15 +102,44 @@ class Store:
         entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
         return self.spark.read.parquet(path)
 
-    def append_table(self, df: DataFrame, name: str) -> None:
-        """Append rows to a plain (unversioned) append-only table such as a quarantine."""
-        df.write.mode("append").parquet(f"{self.root}/appends/{name}")
+    # ---- append-only batch tables ---------------------------------------------------
 
-    def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
+    def _batch_root(self, name: str) -> str:
+        return f"{self.root}/batches/{name}"
+
+    def batch_paths(self, name: str) -> list[str]:
+        """Folders of the committed batches of ``name``, oldest first."""
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/appends/{name}")
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self._batch_root(name)}/_log")
         except AnalysisException:
+            return []
+        return [r.path for r in log.orderBy("version").select("path").collect()]
+
+    def append_batch(self, name: str, parts: dict[str, tuple[DataFrame, list[str] | None]]) -> str:
+        """Write one batch of ``name`` (several named parts, each optionally partitioned)
+        and commit it by appending its folder to the batch log.
+
+        A batch whose job dies before the commit is never read, so a rerun cannot
+        double-count it.
+        """
+        version = len(self.batch_paths(name)) + 1
+        stamp = _dt.datetime.now(_dt.timezone.utc)
+        path = f"{self._batch_root(name)}/b{version:06d}-{stamp.strftime('%Y%m%d%H%M%S%f')}"
+        for part, (df, partition_by) in parts.items():
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(f"{path}/{part}")
+        entry = self.spark.createDataFrame([(version, path, stamp)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self._batch_root(name)}/_log")
+        return path
+
+    def read_batches(self, name: str, part: str, schema: T.StructType) -> DataFrame:
+        """All committed batches' ``part`` as one DataFrame (empty with ``schema`` if none)."""
+        paths = [f"{p}/{part}" for p in self.batch_paths(name)]
+        if not paths:
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     # ---- models, checkpoints, streaming state -------------------------------------
 
