@@ -48,6 +48,9 @@ STEPS = (
     "correlation_matrix",
     "stratified_folds",
     "parsed_sheet_lines",
+    "fold_features",
+    "knn_cv_predictions",
+    "knn_fold_metrics",
 )
 
 
