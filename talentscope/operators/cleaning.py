@@ -27,7 +27,7 @@ SCORE_KEY = ["analysis_id", "attribute_id"]
 # Order in which competing rows of one (analysis, attribute) are ranked: latest
 # submission first, then the larger score (NULL lowest), then the remaining columns
 # so the choice is deterministic even for rows that differ only elsewhere.
-_RATING_PRECEDENCE = [
+RATING_PRECEDENCE = [
     "submitted_at",
     "attribute_value",
     "task_response_id",
@@ -61,7 +61,7 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     """
     allowed = normalise_ratings(ratings).filter(_score_allowed())
     best = allowed.groupBy(*SCORE_KEY).agg(
-        F.max(F.struct(*[F.col(c) for c in _RATING_PRECEDENCE])).alias("best")
+        F.max(F.struct(*[F.col(c) for c in RATING_PRECEDENCE])).alias("best")
     )
     return best.select(
         *[F.col(c) if c in SCORE_KEY else F.col(f"best.{c}").alias(c) for c in RATING_COLUMNS]
@@ -84,7 +84,7 @@ def rating_rejects(ratings: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_copies"))
     )
     allowed = _score_allowed()
-    ranking = F.struct(*[F.col(c) for c in _RATING_PRECEDENCE])
+    ranking = F.struct(*[F.col(c) for c in RATING_PRECEDENCE])
     ranked = copies.withColumn(
         "winner", F.max(F.when(allowed, ranking)).over(Window.partitionBy(*SCORE_KEY))
     )
