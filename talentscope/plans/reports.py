@@ -197,3 +197,51 @@ def attribute_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("attribute_id").cast("int"), F.col("n_filled").cast("long"), F.col("n_missing").cast("long")
     )
 
+
+
+def scout_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match and player assessed by several scouts: how often two of them agree.
+
+    ``agreement`` is the share of scout pairs giving the same verdict, computed from
+    per-label counts (sum of n_l (n_l - 1) over n (n - 1)), so no pair is formed.
+    """
+    current = current_verdicts_df(spark, tables_dir)
+    per_label = current.groupBy("match_id", "player_id", "potential_label").agg(
+        F.count(F.lit(1)).alias("n_label")
+    )
+    per_player = per_label.groupBy("match_id", "player_id").agg(
+        F.sum("n_label").alias("n_scouts"),
+        F.count(F.lit(1)).alias("n_labels"),
+        F.sum(F.col("n_label") * (F.col("n_label") - 1)).alias("_same"),
+    )
+    return per_player.where(F.col("n_scouts") > 1).select(
+        "match_id",
+        "player_id",
+        F.col("n_scouts").cast("long"),
+        F.col("n_labels").cast("long"),
+        (F.col("_same") / (F.col("n_scouts") * (F.col("n_scouts") - 1))).cast("double").alias("agreement"),
+    )
+
+
+def attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean clean score per attribute, to spot scale drift over time."""
+    scored = clean_ratings_df(spark, tables_dir).where(F.col("attribute_value").isNotNull())
+    return scored.groupBy(
+        F.date_trunc("month", "submitted_at").alias("month"), "attribute_id"
+    ).agg(F.count(F.lit(1)).alias("n_values"), F.avg("attribute_value").alias("mean_value"))
+
+
+def verdict_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scout: hours from kick-off to the current verdict (median within 1%, and max)."""
+    kickoffs = _distinct_matches(spark, tables_dir).where(F.col("kickoff_at").isNotNull())
+    hours = (F.unix_micros("decided_at") - F.unix_micros("kickoff_at")) / F.lit(3_600_000_000.0)
+    return (
+        current_verdicts_df(spark, tables_dir)
+        .join(kickoffs.select("match_id", "kickoff_at"), "match_id")
+        .groupBy("evaluator_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_verdicts"),
+            F.percentile_approx(hours, 0.5, 100).alias("median_hours"),
+            F.max(hours).alias("max_hours"),
+        )
+    )
