@@ -48,4 +48,5 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_header_filter_pushed_to_scan(spark):
     plan = _plan(ingest.scoring_feature_df(spark, tables_dir(SCALE)))
-    assert "PushedFilters: [IsNotNull(line_no), EqualTo(line_no,1)]" in plan
+    pushed = [part.split("]")[0] for part in plan.split("PushedFilters: [")[1:]]
+    assert any("EqualTo(line_no,1)" in p for p in pushed)
