@@ -4,17 +4,19 @@ Every point is projected onto the unit diagonal of the scaled attribute space,
 ``proj = sum(scaled attributes) / sqrt(p)``. By Cauchy-Schwarz
 ``|proj(a) - proj(b)| <= ||a - b||``, so two points further apart in projection than
 a query's k-th neighbour distance can never be among its neighbours. The search
-has two joins, both equi-joins on (model fold, projection bin):
+has two joins, both equi-joins on (model fold, bin):
 
 1. **Radius.** Projections are cut into bins holding about ``bin_rows`` points
    each (approximate quantiles). Each query meets the training points of its own
    and the two adjacent bins; the k-th smallest of those distances is an upper
    bound ``R`` on its true k-th neighbour distance. These candidates alone are the
    approximate search.
-2. **Exact band.** The query is copied to every fixed-width bin that overlaps
-   ``[proj - R, proj + R]``, meets the training points there, and keeps those
-   within ``R`` in projection. Every true neighbour is within ``R`` in distance,
-   hence in projection, hence in the band; the k best of the band are exact.
+2. **Exact band.** ``position_id`` is a coordinate orthogonal to that diagonal, so
+   ``dpos^2 + dproj^2 <= ||a - b||^2``. The query is copied to every (whole-number
+   position, fixed-width projection bin) cell within ``R`` of it, meets the
+   training points there, and keeps those with ``dpos^2 + dproj^2 <= R^2``. Every
+   true neighbour is within ``R`` in distance, hence in the band; the k best of the
+   band are exact.
 
 Only rows within a query's band are paired, and the per-query top k is a
 ``row_number`` window that Spark limits per partition before shuffling.
@@ -135,12 +137,36 @@ def knn_predictions(
         finite = bounded.where(~F.isnull("radius") & (F.col("radius") != float("inf")))
         median = finite.approxQuantile("radius", [0.5], 0.01)
         width = max(median[0] if median else 1.0, 1e-6)
-        lo, hi = train.agg(F.min("c_proj"), F.max("c_proj")).first()
-        lo, hi = (lo or 0.0), (hi or 0.0)
+        bounds = train.agg(
+            F.min("c_proj"), F.max("c_proj"), F.min(F.col("c_features")[0]), F.max(F.col("c_features")[0])
+        ).first()
+        lo, hi = (bounds[0] or 0.0), (bounds[1] or 0.0)
+        pos_lo, pos_hi = int(math.floor(bounds[2] or 0.0)), int(math.ceil(bounds[3] or 0.0))
         slack = F.lit(10.0 ** -DISTANCE_DECIMALS)
-        reach_lo = F.greatest(F.col("q_proj") - F.col("radius") - slack, F.lit(lo))
-        reach_hi = F.least(F.col("q_proj") + F.col("radius") + slack, F.lit(hi))
-        q_bins = bounded.withColumn(
+        # An unbounded radius searches every cell; a finite stand-in keeps the cell
+        # enumeration finite while the distance filter below stays unbounded.
+        span = (hi - lo) + (pos_hi - pos_lo) + 1.0
+        reach_total = F.least(F.col("radius") + slack, F.lit(span))
+        q_pos = F.col("q_features")[0]
+        # Positions are whole numbers: visit each candidate position within the radius,
+        # then the projection bins within what the radius leaves after the position gap.
+        by_position = bounded.withColumn(
+            "pos_key",
+            F.explode(
+                F.sequence(
+                    F.greatest(F.ceil(q_pos - reach_total), F.lit(pos_lo)).cast("long"),
+                    F.greatest(
+                        F.greatest(F.ceil(q_pos - reach_total), F.lit(pos_lo)),
+                        F.least(F.floor(q_pos + reach_total), F.lit(pos_hi)),
+                    ).cast("long"),
+                )
+            ),
+        )
+        gap = F.col("pos_key") - q_pos
+        reach = F.sqrt(F.greatest(reach_total * reach_total - gap * gap, F.lit(0.0)))
+        reach_lo = F.greatest(F.col("q_proj") - reach, F.lit(lo))
+        reach_hi = F.least(F.col("q_proj") + reach, F.lit(hi))
+        q_bins = by_position.withColumn(
             "bin",
             F.explode(
                 F.sequence(
@@ -149,10 +175,14 @@ def knn_predictions(
                 )
             ),
         )
-        c_bins = train.withColumn("bin", F.floor(F.col("c_proj") / F.lit(width)).cast("long"))
+        c_bins = train.withColumn("bin", F.floor(F.col("c_proj") / F.lit(width)).cast("long")).withColumn(
+            "pos_key", F.col("c_features")[0].cast("long")
+        )
+        pos_gap = F.col("q_features")[0] - F.col("c_features")[0]
+        proj_gap = F.col("q_proj") - F.col("c_proj")
         band = (
-            q_bins.join(c_bins, ["model_fold", "bin"])
-            .where(F.abs(F.col("q_proj") - F.col("c_proj")) <= F.col("radius") + slack)
+            q_bins.join(c_bins, ["model_fold", "pos_key", "bin"])
+            .where(pos_gap * pos_gap + proj_gap * proj_gap <= (F.col("radius") + slack) * (F.col("radius") + slack))
             .withColumn("dist", F.round(_distance(F.col("q_features"), F.col("c_features")), DISTANCE_DECIMALS))
             .where(F.col("dist") <= F.col("radius") + slack)
         )
