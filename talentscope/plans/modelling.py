@@ -9,6 +9,8 @@ table and fold scheme, and every metric and leaderboard reuses those predictions
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +142,11 @@ def knn_cv_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _all_fold_metrics(cv: CrossValidation) -> DataFrame:
+    """Per-fold metrics of every preset. The presets are fitted concurrently (each
+    also fits its folds concurrently), so quick models overlap the long boosted ones."""
+    cv.prepared()  # written once, before the concurrent fits read it
+    with ThreadPoolExecutor(max_workers=len(classifiers.MODEL_NAMES)) as pool:
+        list(pool.map(cv.predictions, classifiers.MODEL_NAMES))
     parts = [cv.fold_metrics(m) for m in classifiers.MODEL_NAMES]
     out = parts[0]
     for p in parts[1:]:
