@@ -1,12 +1,14 @@
 """Cross-validation on Spark: per-fold preprocessing, concurrent fits, out-of-fold scores.
 
-``prepare_folds`` replicates every wide row once per model fold ``g`` (k copies,
-bounded by k) and scales its features with fold ``g``'s *training* statistics:
+Features of model fold ``g`` are scaled with fold ``g``'s *training* statistics:
 NULL cells take the training mean, then ``(x - m) / s`` with the population
 deviation, 0 for a constant column. ``position_id`` is kept as it is. The statistics
-of all k training splits come from one grouped pass; the k-row statistics table is
-broadcast. Writing the result partitioned by model fold lets each fit read only its
-own folder.
+of all k training splits come from one grouped pass (k rows).
+
+``fold_view`` scales the wide table (stored once, with its fold column) for one
+model fold, with that fold's statistics as literals, so no copy of the table is
+stored per fold. ``prepare_folds`` builds all k views at once (k copies of each
+row, bounded by k) for jobs that need them side by side, such as k-NN.
 
 ``fit_predict`` fits one MLlib estimator per fold from a driver thread pool (as
 ``CrossValidator(parallelism=...)`` does), scores the held-out rows and returns the
@@ -58,8 +60,36 @@ def prepare_folds(wide: DataFrame, attrs: list[str], k: int, keys: list[str]) ->
     )
 
 
+def fold_stats_rows(wide: DataFrame, attrs: list[str]) -> dict[int, dict]:
+    """Training statistics of every model fold (k rows of 3 numbers per attribute)."""
+    return {int(r["fold"]): r.asDict() for r in fold_training_stats(wide, attrs, "fold").collect()}
+
+
+def fold_view(wide: DataFrame, attrs: list[str], g: int, stats: dict, keys: list[str]) -> DataFrame:
+    """All rows of ``wide`` scaled for model fold ``g``; ``is_test`` marks fold ``g``."""
+    scaled = [
+        scale_with(q(a), F.lit(stats[f"m_{i}"]).cast("double"), F.lit(stats[f"s_{i}"]).cast("double"))
+        for i, a in enumerate(attrs)
+    ]
+    return wide.select(
+        *keys,
+        "fold",
+        binary_label("potential_label", POSITIVE_LABEL).alias("label"),
+        F.lit(g).alias("model_fold"),
+        (F.col("fold") == F.lit(g)).alias("is_test"),
+        F.array(F.col("position_id").cast("double"), *scaled).alias("features"),
+    )
+
+
+def fold_sizes(wide: DataFrame) -> dict[int, int]:
+    """Training rows per model fold: all rows minus the fold's own (k numbers)."""
+    counts = {int(r["fold"]): int(r["count"]) for r in wide.groupBy("fold").count().collect()}
+    total = sum(counts.values())
+    return {g: total - n for g, n in counts.items()}
+
+
 def training_sizes(prepared: DataFrame) -> dict[int, int]:
-    """Training rows per model fold (k numbers)."""
+    """Training rows per model fold of a ``prepare_folds`` table (k numbers)."""
     rows = prepared.where(~F.col("is_test")).groupBy("model_fold").count().collect()
     return {int(r["model_fold"]): int(r["count"]) for r in rows}
 
@@ -71,7 +101,8 @@ def _vectorised(df: DataFrame) -> DataFrame:
 
 
 def fit_fold(prepared: DataFrame, model: str, g: int, n_train: int, estimator=None):
-    """Fit ``model`` on fold ``g``'s training rows; return the fitted MLlib model."""
+    """Fit ``model`` on fold ``g``'s training rows of ``prepared`` (a ``fold_view`` or
+    ``prepare_folds`` table); return the fitted MLlib model."""
     train = prepared.where((F.col("model_fold") == g) & ~F.col("is_test")).select("features", "label")
     est = estimator if estimator is not None else classifiers.estimator(model, n_train)
     return est.fit(_vectorised(train))
@@ -91,22 +122,24 @@ def score_rows(fitted, rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def fit_predict(
-    prepared: DataFrame,
+    wide: DataFrame,
+    attrs: list[str],
     model: str,
-    k: int,
     keys: list[str],
     parallelism: int | None = None,
     estimator_for=None,
 ) -> DataFrame:
-    """Out-of-fold predictions of ``model``: fit on each fold's training rows
-    concurrently, score its held-out rows, union the k results (lazy)."""
-    sizes = training_sizes(prepared)
+    """Out-of-fold predictions of ``model`` over ``wide`` (with its ``fold`` column):
+    fit on each fold's training rows concurrently, score its held-out rows, union the
+    k results (lazy)."""
+    stats = fold_stats_rows(wide, attrs)
+    sizes = fold_sizes(wide)
 
     def one(g: int) -> DataFrame:
+        view = fold_view(wide, attrs, g, stats[g], keys)
         est = estimator_for(sizes.get(g, 0)) if estimator_for else None
-        fitted = fit_fold(prepared, model, g, sizes.get(g, 0), est)
-        test = prepared.where((F.col("model_fold") == g) & F.col("is_test"))
-        return score_rows(fitted, test, keys)
+        fitted = fit_fold(view, model, g, sizes.get(g, 0), est)
+        return score_rows(fitted, view.where(F.col("is_test")), keys)
 
     folds = sorted(sizes)
     with ThreadPoolExecutor(max_workers=parallelism or max(1, len(folds))) as pool:

@@ -2,7 +2,7 @@
 leaderboards, and the coefficients of the logistic model fitted on all rows.
 
 Every cross-validation run starts from the written feature table. Its content
-fingerprint (row count and a sum of row hashes) names the prepared folds and each
+fingerprint (row count and a sum of row hashes) names the folded table and each
 model's predictions in the store, so a model is fitted once per fold for a given
 table and fold scheme, and every metric and leaderboard reuses those predictions.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,28 +59,34 @@ class CrossValidation:
         self.attrs = features.attribute_columns(lazy_wide)
         self.tag = f"{scheme}{k}_{fingerprint(lazy_wide)}".replace("-", "_")
 
-    def prepared(self) -> DataFrame:
-        name = f"cv_prepared_{self.tag}"
+    def folded(self) -> DataFrame:
+        """The wide table with its fold column, written once (not once per fold)."""
+        name = f"cv_folds_{self.tag}"
         if self.store.has_table(name):
             return self.store.read_table(name)
         wide = write_feature_table(self.spark, self.tables_dir, self.store)
-        prepared = crossval.prepare_folds(
-            _with_folds(wide, self.scheme, self.k), self.attrs, self.k, features.WIDE_KEYS
-        )
-        return self.store.write_table(prepared, name, partition_by=["model_fold"])
+        return self.store.write_table(_with_folds(wide, self.scheme, self.k), name)
+
+    def prepared(self) -> DataFrame:
+        """All k scaled fold views side by side (built on the fly, not stored)."""
+        return crossval.prepare_folds(self.folded(), self.attrs, self.k, features.WIDE_KEYS)
 
     def predictions(self, model: str) -> DataFrame:
         """Out-of-fold predictions of ``model``, fitted once per fold and stored."""
         name = f"cv_predictions_{model}_{self.tag}"
         if self.store.has_table(name):
             return self.store.read_table(name)
-        prepared = self.prepared()
-        if model == "knn":
-            preds = knn.knn_predictions(prepared, features.WIDE_KEYS, len(self.attrs))
-        elif model == "knn_approx":
-            preds = knn.knn_predictions(prepared, features.WIDE_KEYS, len(self.attrs), exact=False)
-        else:
-            preds = crossval.fit_predict(prepared, model, self.k, features.WIDE_KEYS)
+        if model in ("knn", "knn_approx"):
+            # The k scaled views feed several steps of the search: keep them for this job.
+            prepared = self.prepared().persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                preds = knn.knn_predictions(
+                    prepared, features.WIDE_KEYS, len(self.attrs), exact=(model == "knn")
+                )
+                return self.store.write_table(preds.select(*crossval.PREDICTION_COLUMNS), name)
+            finally:
+                prepared.unpersist()
+        preds = crossval.fit_predict(self.folded(), self.attrs, model, features.WIDE_KEYS)
         return self.store.write_table(preds.select(*crossval.PREDICTION_COLUMNS), name)
 
     def fold_metrics(self, model: str) -> DataFrame:
@@ -144,7 +151,7 @@ def knn_cv_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _all_fold_metrics(cv: CrossValidation) -> DataFrame:
     """Per-fold metrics of every preset. The presets are fitted concurrently (each
     also fits its folds concurrently), so quick models overlap the long boosted ones."""
-    cv.prepared()  # written once, before the concurrent fits read it
+    cv.folded()  # written once, before the concurrent fits read it
     with ThreadPoolExecutor(max_workers=len(classifiers.MODEL_NAMES)) as pool:
         list(pool.map(cv.predictions, classifiers.MODEL_NAMES))
     parts = [cv.fold_metrics(m) for m in classifiers.MODEL_NAMES]

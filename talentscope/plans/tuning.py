@@ -39,16 +39,17 @@ def _search(cv: CrossValidation) -> DataFrame:
     name = f"tuning_{cv.tag}"
     if cv.store.has_table(name):
         return cv.store.read_table(name)
-    prepared = cv.prepared()
-    sizes = crossval.training_sizes(prepared)
+    folded = cv.folded()
+    stats = crossval.fold_stats_rows(folded, cv.attrs)
+    sizes = crossval.fold_sizes(folded)
 
     def one(task: tuple[int, int]) -> tuple[int, int, float]:
         ci, g = task
         lr, n_trees, ff = GRID[ci]
         est = classifiers.gbt_histogram(n_trees, lr, ff)
-        fitted = crossval.fit_fold(prepared, "gbt_histogram", g, sizes[g], est)
-        test = prepared.where((F.col("model_fold") == g) & F.col("is_test"))
-        scored = crossval.score_rows(fitted, test, features.WIDE_KEYS)
+        view = crossval.fold_view(folded, cv.attrs, g, stats[g], features.WIDE_KEYS)
+        fitted = crossval.fit_fold(view, "gbt_histogram", g, sizes[g], est)
+        scored = crossval.score_rows(fitted, view.where(F.col("is_test")), features.WIDE_KEYS)
         acc = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
         return ci, g, float(acc or 0.0)
 
@@ -105,9 +106,9 @@ def cv_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = f"rmse_predictions_{cv.tag}_{lr}_{n_trees}_{ff}".replace(".", "p")
     if not cv.store.has_table(name):
         preds = crossval.fit_predict(
-            cv.prepared(),
+            cv.folded(),
+            cv.attrs,
             "gbt_histogram",
-            RMSE_FOLDS,
             features.WIDE_KEYS,
             estimator_for=lambda n: classifiers.gbt_histogram(n_trees, lr, ff),
         )
