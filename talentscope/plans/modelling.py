@@ -1,15 +1,17 @@
 """Model jobs: out-of-fold predictions of every classifier, per-fold metrics and the
 leaderboards, and the coefficients of the logistic model fitted on all rows.
 
-Every cross-validation run starts from the written feature table. Its content
-fingerprint (row count and a sum of row hashes) names the folded table and each
-model's predictions in the store, so a model is fitted once per fold for a given
-table and fold scheme, and every metric and leaderboard reuses those predictions.
+Every cross-validation run starts from the written feature table. A fingerprint of
+the raw inputs (row counts and sums of row hashes, one scan without a shuffle)
+names the folded table and each model's predictions in the store, so a model is
+fitted once per fold for given inputs and fold scheme, and every metric and
+leaderboard reuses those predictions.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from talentscope.operators import classifiers, crossval, features, folds, knn, metrics
 from talentscope.operators.transforms import binary_label, column_means, q, scale_with
 from talentscope.plans.analysis import CV_FOLDS, with_stratified_folds
-from talentscope.plans.features import feature_table_df, write_feature_table
+from talentscope.plans.features import write_feature_table
+from talentscope.sources import tables
 from talentscope.sources.store import Store
 
 # Bumped whenever preprocessing or a preset changes, so stored predictions of an
@@ -30,11 +33,19 @@ SCHEMES = ("stratified", "grouped")
 
 
 def fingerprint(df: DataFrame) -> str:
-    """Content fingerprint of a table: row count and the sum of 64-bit row hashes."""
+    """Content fingerprint of a table: row count and the sum of 64-bit row hashes
+    (one scan with map-side partial sums, no shuffle)."""
     row = df.agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*[q(c) for c in df.columns]).cast("decimal(38,0)")).alias("h")
     ).first()
-    return f"{row['n']}-{abs(int(row['h'] or 0)) % (10 ** 12)}-v{DEFINITION_VERSION}"
+    return f"{row['n']}_{abs(int(row['h'] or 0)) % (10 ** 12)}"
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """Fingerprint of the inputs the feature table is built from, and of the
+    definitions applied to them."""
+    parts = [fingerprint(tables.read_table(spark, tables_dir, name)) for name in ("ratings", "verdicts")]
+    return "_".join(parts) + f"_v{DEFINITION_VERSION}"
 
 
 def _with_folds(wide: DataFrame, scheme: str, k: int) -> DataFrame:
@@ -55,9 +66,12 @@ class CrossValidation:
         self.k = k
         self.store = Store.for_session(spark, tables_dir)
         self.store.checkpoint_dir()
-        lazy_wide = feature_table_df(spark, tables_dir)
-        self.attrs = features.attribute_columns(lazy_wide)
-        self.tag = f"{scheme}{k}_{fingerprint(lazy_wide)}".replace("-", "_")
+        self.tag = f"{scheme}{k}_{input_fingerprint(spark, tables_dir)}"
+
+    @cached_property
+    def attrs(self) -> list[str]:
+        """Attribute columns of the feature table, in ascending id."""
+        return features.attribute_columns(self.folded())
 
     def folded(self) -> DataFrame:
         """The wide table with its fold column, written once (not once per fold)."""
