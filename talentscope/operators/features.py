@@ -81,16 +81,19 @@ def pivot_mean(
     all-NULL and no column is called ``null``. Columns are named by the value's
     decimal digits, in ascending order. Without ``values``, the per-cell means are
     computed once and checkpointed (to the session's checkpoint folder), and both the
-    column discovery and the pivot read them, so the input is not computed twice.
+    column discovery and the pivot read them, so the input is not computed twice; a
+    session without a checkpoint folder discovers the columns in a separate pass.
     """
     rows = long_rows.where(F.col(column).isNotNull() & F.col(value).isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    if values is None:
+    if values is None and rows.sparkSession.sparkContext.getCheckpointDir():
         cells = rows.groupBy(*keys, column).agg(F.avg(value).alias("_mean")).checkpoint(eager=True)
         values = attribute_ids(cells, column)
         wide = cells.groupBy(*keys).pivot(column, values).agg(F.first("_mean"))
     else:
+        if values is None:
+            values = attribute_ids(rows, column)
         wide = rows.groupBy(*keys).pivot(column, values).agg(F.avg(value))
     return wide.select(*keys, *[F.col(str(v)).cast("double").alias(str(v)) for v in values])
 
