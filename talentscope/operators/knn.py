@@ -18,27 +18,34 @@ has two joins, both equi-joins on (model fold, bin):
    true neighbour is within ``R`` in distance, hence in the band; the k best of the
    band are exact.
 
-Only rows within a query's band are paired, and the per-query top k is a
-``row_number`` window that Spark limits per partition before shuffling.
-Distances are rounded to 9 decimals and ties go to the smaller key.
+Spark partitions the work: queries and training rows are co-grouped by (model
+fold, cell, query block, candidate block), blocks splitting crowded cells so no
+task holds more than ``block_rows`` rows of a side. Inside a task, NumPy computes
+the block's distance matrix and keeps each query's k nearest (plus near-ties); no
+pair becomes a row. The per-query top k over all blocks is a ``row_number`` window
+in Spark, on distances rounded to 9 decimals with ties going to the smaller key.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_K = 5
-# Training points per projection bin in the radius step.
-DEFAULT_BIN_ROWS = 64
+# Training points of one model fold per projection bin in the radius step.
+DEFAULT_BIN_ROWS = 1024
+# Rows of either side that one block task holds at most (bounds a block's
+# distance matrix to block_rows^2 doubles).
+DEFAULT_BLOCK_ROWS = 2048
 DISTANCE_DECIMALS = 9
-
-
-def _distance(a: Column, b: Column) -> Column:
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v))
+# Raw distances within this margin of the k-th are kept, so rounding to 9 decimals
+# and the key tie-break are decided in Spark, never by the block.
+TIE_SLACK = 2e-9
 
 
 def _projection(features: Column, n_attrs: int) -> Column:
@@ -61,26 +68,30 @@ def _vote(neighbours: DataFrame, query_keys: list[str]) -> DataFrame:
 
 def _sides(prepared: DataFrame, keys: list[str], n_attrs: int) -> tuple[DataFrame, DataFrame]:
     with_proj = prepared.withColumn("proj", _projection(F.col("features"), n_attrs))
+    # Both sides come from one table; fresh model-fold columns keep their joins and
+    # co-groups unambiguous.
     queries = with_proj.where(F.col("is_test")).select(
         *[F.col(c).alias(f"q_{c}") for c in keys],
         F.col("fold").alias("q_fold"),
         F.col("label").alias("q_label"),
-        F.col("model_fold"),
+        (F.col("model_fold") + F.lit(0)).alias("model_fold"),
         F.col("features").alias("q_features"),
         F.col("proj").alias("q_proj"),
     )
     train = with_proj.where(~F.col("is_test")).select(
         *[F.col(c).alias(f"c_{c}") for c in keys],
         F.col("label").alias("c_label"),
-        F.col("model_fold"),
+        (F.col("model_fold") + F.lit(0)).alias("model_fold"),
         F.col("features").alias("c_features"),
         F.col("proj").alias("c_proj"),
     )
     return queries, train
 
 
-def _quantile_bins(train: DataFrame, n_train: int, bin_rows: int) -> list[float]:
-    n_bins = max(1, n_train // max(bin_rows, 1))
+def _quantile_bins(train: DataFrame, n_train: int, bin_rows: int, n_views: int = 1) -> list[float]:
+    """Cut points of the projection so each bin holds about ``bin_rows`` training
+    rows of each of the ``n_views`` model folds."""
+    n_bins = max(1, (n_train // max(n_views, 1)) // max(bin_rows, 1))
     if n_bins == 1:
         return []
     probs = [i / n_bins for i in range(1, n_bins)]
@@ -95,14 +106,101 @@ def _bin_of(x: Column, cuts: list[float]) -> Column:
     return F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= x))
 
 
-def _radius_candidates(queries: DataFrame, train: DataFrame, cuts: list[float], keys: list[str]) -> DataFrame:
-    q_bins = queries.withColumn("bin", F.explode(F.sequence(_bin_of(F.col("q_proj"), cuts) - 1,
-                                                            _bin_of(F.col("q_proj"), cuts) + 1)))
-    c_bins = train.withColumn("bin", _bin_of(F.col("c_proj"), cuts))
-    pairs = q_bins.join(c_bins, ["model_fold", "bin"])
-    return pairs.withColumn(
-        "dist", F.round(_distance(F.col("q_features"), F.col("c_features")), DISTANCE_DECIMALS)
+_PANDAS_TYPES = {
+    T.LongType: "int64",
+    T.IntegerType: "int32",
+    T.DoubleType: "float64",
+    T.StringType: "object",
+}
+
+
+def _block_function(q_keys: list[str], c_keys: list[str], k: int, with_radius: bool, schema: T.StructType):
+    """Distances of one block's queries to its candidates, computed with NumPy.
+
+    Squares are summed feature by feature from 0.0, in the same order as the row-wise
+    Spark expression would, so raw distances agree bit for bit. Per query, only the
+    k nearest and anything within the tie margin of the k-th are emitted (and, with a
+    radius, nothing beyond it); Spark rounds and breaks ties afterwards.
+
+    The returned function uses only NumPy, pandas and the plain values captured
+    here, so executors need nothing but those libraries to run it.
+    """
+    columns = [*q_keys, *c_keys, "raw_dist", "c_label"]
+    dtypes = {f.name: _PANDAS_TYPES.get(type(f.dataType), "object") for f in schema.fields}
+    slack = TIE_SLACK
+
+    def nearest(qdf, cdf):
+        if qdf.empty or cdf.empty:
+            return pd.DataFrame({c: pd.Series([], dtype=dtypes[c]) for c in columns})
+        qf = np.stack(qdf["q_features"].to_numpy())
+        cf = np.stack(cdf["c_features"].to_numpy())
+        acc = np.zeros((qf.shape[0], cf.shape[0]))
+        for j in range(qf.shape[1]):
+            diff = qf[:, j : j + 1] - cf[None, :, j]
+            acc += diff * diff
+        dist = np.sqrt(acc)
+        if cf.shape[0] > k:
+            limit = np.partition(dist, k - 1, axis=1)[:, k - 1] + slack
+        else:
+            limit = np.full(qf.shape[0], np.inf)
+        if with_radius:
+            limit = np.minimum(limit, qdf["radius"].to_numpy() + slack)
+        qi, ci = np.nonzero(dist <= limit[:, None])
+        out = {c: qdf[c].to_numpy()[qi] for c in q_keys}
+        out.update({c: cdf[c].to_numpy()[ci] for c in c_keys})
+        out["raw_dist"] = dist[qi, ci]
+        out["c_label"] = cdf["c_label"].to_numpy()[ci]
+        return pd.DataFrame({c: pd.Series(out[c]).astype(dtypes[c]) for c in columns})
+
+    return nearest
+
+
+def _nearest_in_cells(
+    queries: DataFrame,
+    train: DataFrame,
+    cell_cols: list[str],
+    keys: list[str],
+    k: int,
+    block_rows: int,
+    with_radius: bool,
+) -> DataFrame:
+    """Candidate neighbours of each query among the training rows sharing a cell.
+
+    ``queries`` carry one row per cell they visit, ``train`` one row per row. Spark
+    co-groups both sides by (model fold, cell, query block, candidate block); the
+    blocks split a crowded cell so that no task holds more than ``block_rows`` rows
+    of either side, whatever the skew between cells.
+    """
+    group = ["model_fold", *cell_cols]
+    q_max = queries.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    c_max = train.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    q_blocks = max(1, -(-q_max // block_rows))
+    c_blocks = max(1, -(-c_max // block_rows))
+    q_keys = [f"q_{c}" for c in keys]
+    c_keys = [f"c_{c}" for c in keys]
+    # Group keys must have one type on both sides, or equal keys hash apart.
+    q_side = queries.withColumn(
+        "q_block", F.pmod(F.xxhash64(*q_keys), F.lit(q_blocks)).cast("int")
+    ).withColumn("c_block", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))))
+    c_side = train.withColumn(
+        "c_block", F.pmod(F.xxhash64(*c_keys), F.lit(c_blocks)).cast("int")
+    ).withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
+    for cell in cell_cols:
+        q_side = q_side.withColumn(cell, F.col(cell).cast("long"))
+        c_side = c_side.withColumn(cell, F.col(cell).cast("long"))
+    blocks = [*group, "q_block", "c_block"]
+    q_cols = [*blocks, *q_keys, "q_features", *(["radius"] if with_radius else [])]
+    c_cols = [*blocks, *c_keys, "c_features", "c_label"]
+    fields = [T.StructField(c, queries.schema[c].dataType) for c in q_keys]
+    fields += [T.StructField(c, train.schema[c].dataType) for c in c_keys]
+    fields += [T.StructField("raw_dist", T.DoubleType()), T.StructField("c_label", train.schema["c_label"].dataType)]
+    found = (
+        q_side.select(*q_cols)
+        .groupBy(*blocks)
+        .cogroup(c_side.select(*c_cols).groupBy(*blocks))
+        .applyInPandas(_block_function(q_keys, c_keys, k, with_radius, T.StructType(fields)), T.StructType(fields))
     )
+    return found.withColumn("dist", F.round("raw_dist", DISTANCE_DECIMALS))
 
 
 def knn_predictions(
@@ -112,6 +210,7 @@ def knn_predictions(
     k: int = DEFAULT_K,
     exact: bool = True,
     bin_rows: int = DEFAULT_BIN_ROWS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Out-of-fold k-NN predictions: (keys..., fold, label, score, prediction).
 
@@ -120,10 +219,20 @@ def knn_predictions(
     """
     queries, train = _sides(prepared, keys, n_attrs)
     n_train = train.count()
-    cuts = _quantile_bins(train, n_train, bin_rows)
+    n_views = train.select("model_fold").distinct().count()
+    cuts = _quantile_bins(train, n_train, bin_rows, n_views)
     query_keys = [f"q_{c}" for c in keys]
     cand_keys = [f"c_{c}" for c in keys]
-    candidates = _top_k(_radius_candidates(queries, train, cuts, keys), query_keys, cand_keys, k)
+    q_near = queries.withColumn(
+        "bin", F.explode(F.sequence(_bin_of(F.col("q_proj"), cuts) - 1, _bin_of(F.col("q_proj"), cuts) + 1))
+    )
+    c_near = train.withColumn("bin", _bin_of(F.col("c_proj"), cuts))
+    candidates = _top_k(
+        _nearest_in_cells(q_near, c_near, ["bin"], keys, k, block_rows, with_radius=False),
+        query_keys,
+        cand_keys,
+        k,
+    )
 
     if exact:
         radius = candidates.groupBy(*query_keys).agg(
@@ -142,50 +251,32 @@ def knn_predictions(
         ).first()
         lo, hi = (bounds[0] or 0.0), (bounds[1] or 0.0)
         pos_lo, pos_hi = int(math.floor(bounds[2] or 0.0)), int(math.ceil(bounds[3] or 0.0))
-        slack = F.lit(10.0 ** -DISTANCE_DECIMALS)
-        # An unbounded radius searches every cell; a finite stand-in keeps the cell
-        # enumeration finite while the distance filter below stays unbounded.
+        slack = 10.0 ** -DISTANCE_DECIMALS
+        # An unbounded radius visits every cell; a finite stand-in keeps the cell
+        # enumeration finite while the distance filter stays unbounded.
         span = (hi - lo) + (pos_hi - pos_lo) + 1.0
-        reach_total = F.least(F.col("radius") + slack, F.lit(span))
+        reach_total = F.least(F.col("radius") + F.lit(slack), F.lit(span))
         q_pos = F.col("q_features")[0]
         # Positions are whole numbers: visit each candidate position within the radius,
         # then the projection bins within what the radius leaves after the position gap.
+        first_pos = F.greatest(F.ceil(q_pos - reach_total), F.lit(pos_lo))
+        last_pos = F.greatest(first_pos, F.least(F.floor(q_pos + reach_total), F.lit(pos_hi)))
         by_position = bounded.withColumn(
-            "pos_key",
-            F.explode(
-                F.sequence(
-                    F.greatest(F.ceil(q_pos - reach_total), F.lit(pos_lo)).cast("long"),
-                    F.greatest(
-                        F.greatest(F.ceil(q_pos - reach_total), F.lit(pos_lo)),
-                        F.least(F.floor(q_pos + reach_total), F.lit(pos_hi)),
-                    ).cast("long"),
-                )
-            ),
+            "pos_key", F.explode(F.sequence(first_pos.cast("long"), last_pos.cast("long")))
         )
         gap = F.col("pos_key") - q_pos
         reach = F.sqrt(F.greatest(reach_total * reach_total - gap * gap, F.lit(0.0)))
-        reach_lo = F.greatest(F.col("q_proj") - reach, F.lit(lo))
-        reach_hi = F.least(F.col("q_proj") + reach, F.lit(hi))
-        q_bins = by_position.withColumn(
-            "bin",
-            F.explode(
-                F.sequence(
-                    F.floor(reach_lo / F.lit(width)).cast("long"),
-                    F.greatest(F.floor(reach_lo / F.lit(width)), F.floor(reach_hi / F.lit(width))).cast("long"),
-                )
-            ),
+        first_bin = F.floor(F.greatest(F.col("q_proj") - reach, F.lit(lo)) / F.lit(width))
+        last_bin = F.greatest(first_bin, F.floor(F.least(F.col("q_proj") + reach, F.lit(hi)) / F.lit(width)))
+        q_cells = by_position.withColumn(
+            "bin", F.explode(F.sequence(first_bin.cast("long"), last_bin.cast("long")))
         )
-        c_bins = train.withColumn("bin", F.floor(F.col("c_proj") / F.lit(width)).cast("long")).withColumn(
+        c_cells = train.withColumn("bin", F.floor(F.col("c_proj") / F.lit(width)).cast("long")).withColumn(
             "pos_key", F.col("c_features")[0].cast("long")
         )
-        pos_gap = F.col("q_features")[0] - F.col("c_features")[0]
-        proj_gap = F.col("q_proj") - F.col("c_proj")
-        band = (
-            q_bins.join(c_bins, ["model_fold", "pos_key", "bin"])
-            .where(pos_gap * pos_gap + proj_gap * proj_gap <= (F.col("radius") + slack) * (F.col("radius") + slack))
-            .withColumn("dist", F.round(_distance(F.col("q_features"), F.col("c_features")), DISTANCE_DECIMALS))
-            .where(F.col("dist") <= F.col("radius") + slack)
-        )
+        band = _nearest_in_cells(q_cells, c_cells, ["pos_key", "bin"], keys, k, block_rows, with_radius=True)
+        bounded_by = bounded.select(*query_keys, "radius")
+        band = band.join(bounded_by, query_keys).where(F.col("dist") <= F.col("radius"))
         neighbours = _top_k(band, query_keys, cand_keys, k)
     else:
         neighbours = candidates
