@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 from conftest import tables_dir
 
-from talentscope.plans import analysis, features, ingest, profiling, reports
+from talentscope.plans import analysis, features, profiling, reports
+from talentscope.sources import score_sheets, tables
 
 SCALE = "sf0.001"
 
@@ -47,6 +48,7 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 def test_header_filter_pushed_to_scan(spark):
-    plan = _plan(ingest.scoring_feature_df(spark, tables_dir(SCALE)))
+    sheets = tables.score_sheets(spark, tables_dir(SCALE))
+    plan = _plan(score_sheets.parse_lines(sheets))
     pushed = [part.split("]")[0] for part in plan.split("PushedFilters: [")[1:]]
     assert any("EqualTo(line_no,1)" in p for p in pushed)
