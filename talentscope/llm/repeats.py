@@ -116,7 +116,7 @@ def runs_of(docs: DataFrame, kind: Windows) -> DataFrame:
                     pa.array(lead.view(np.int64)), pa.array(segment.view(np.int64)), pa.array(repeated),
                 ],
                 names=["doc_id", "doc_key", "first", "windows", "lead", "segment", "repeated"],
-            )
+            )
 
     return docs.mapInArrow(find, RUNS)
 
@@ -176,7 +176,7 @@ def single_windows(docs: DataFrame, runs: DataFrame, kind: Windows) -> DataFrame
                         pa.array(first, pa.int32()), pa.array(value.view(np.int64)),
                     ],
                     names=["doc_id", "doc_key", "first", "value"],
-                )
+                )
 
     found = docs.join(wanted, "doc_key").mapInArrow(hashes, "doc_id long, doc_key long, first int, value long")
     earliest = found.groupBy("value").agg(F.min(place_of(kind)).alias("earliest"), F.max(place_of(kind)).alias("latest"))

@@ -302,37 +302,56 @@ def with_tokens(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(hash_texts, schema)
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """Group documents that are linked, directly or through others, by similar shingle sets.
-
-    Words are split at space and the control characters from tab to carriage return, with
-    A-Z in lower case. A document's set holds its distinct runs of five words, or its whole
-    word sequence if that is shorter. Two documents link when the intersection is at least
-    3/4 of the union. Documents without words link with nothing.
-
-    Returns doc_id, n_shingles and component_id, the least doc_id of the group. Rows that
-    repeat an id are separate documents; without an id, a document is its group's last.
-    """
-    source = keyed(docs)
+def grouped_sets(source: DataFrame) -> DataFrame:
+    """doc_id, doc_key, size and component, a label that linked sets share, of every keyed document."""
     sets = stored(described_sets(source)).rows
     lists = stored(sharing_lists(source, frequent_cells(token_counts(source)))).rows
     shapes = sets.where("size > 0").groupBy("set_id").agg(
         F.first("size").alias("size"), F.first("bitmap").alias("bitmap"), F.min("doc_key").alias("doc_key")
     )
-    entries = lists.select(F.col("list_id").alias("group_id"), F.size("members").alias("group_size"), F.explode("members").alias("set_id"))
+    entries = lists.select(
+        F.col("list_id").alias("group_id"), F.size("members").alias("group_size"), F.explode("members").alias("set_id")
+    )
     clusters = connected_components(links_within(entries.join(shapes.drop("doc_key"), "set_id"), exact=False))
     clusters = clusters.select(F.col("node").alias("set_id"), F.col("component").alias("group_id"))
     sized = clusters.join(clusters.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
     texts = source.select("doc_key", "text").join(sized.join(shapes, "set_id"), "doc_key")
     whole = with_tokens(texts).dropDuplicates(["set_id"])
     groups = connected_components(links_within(whole.drop("doc_key"), exact=True))
-    labelled = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id")
+    return (
+        sets.drop("bitmap")
+        .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .withColumn("component", F.coalesce("component", "set_id"))
     )
-    least = labelled.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
-    named = labelled.join(least, "component", "left")
-    return named.select(
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """Group documents that are linked, directly or through others, by similar shingle sets.
+
+    Words are split at space and the control characters from tab to carriage return, with
+    A-Z in lower case. A document's set holds its distinct runs of five words, or its whole
+    word sequence if that is shorter. Two documents link when the intersection is at least
+    3/4 of the union. Documents without words link with nothing.
+
+    Returns doc_id, n_shingles and component_id, the least doc_id of the group. Rows that
+    repeat an id are separate documents; those without an id come last in their group.
+    """
+    grouped = grouped_sets(keyed(docs))
+    least = grouped.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
+    return grouped.join(least, "component", "left").select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.nullif(F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id")), F.lit(NO_ID)).alias("component_id"),
     )
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents with only the first, by id, of each group that similar_documents finds.
+
+    Documents without words stay, but repeated rows go.
+    """
+    grouped = grouped_sets(keyed(docs))
+    first = grouped.where("size > 0").groupBy("component").agg(F.min_by("doc_key", F.struct("doc_id", "doc_key")).alias("row_key"))
+    kept = first.select("row_key").unionByName(grouped.where("size = 0").select(F.col("doc_key").alias("row_key"))).distinct()
+    keys = docs.withColumn("row_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    return keys.join(kept, "row_key").dropDuplicates(["row_key"]).select(*docs.columns)
