@@ -61,3 +61,22 @@ def in_blocks(table: DataFrame, key: str, ranges: KeyRanges, border: bool = Fals
         return pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "block", "is_border"])
 
     return source.mapInArrow(assign, schema)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Sorted rows again, cut so that no group of equal keys is split."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(key).to_numpy() for key in keys]
+        changes = np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1
+        if waiting and any(waiting[-1].column(key)[-1] != batch.column(key)[0] for key in keys):
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        if len(changes):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, int(changes[-1]))])
+            waiting = []
+        waiting.append(batch.slice(int(changes[-1]) if len(changes) else 0))
+    if waiting:
+        yield pa.Table.from_batches(waiting)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentscope.llm.hashing import BYTE_CODES, TextSlice, mixed, prefix_sums, run_hashes, text_slices, words_of
+from talentscope.llm.ordering import whole_groups
 
 NO_ID = 2**63 - 1
 RUNS = "doc_id long, doc_key long, first int, windows int, lead long, segment long, repeated boolean"
@@ -157,34 +158,54 @@ def compared_runs(runs: DataFrame, kind: Windows) -> DataFrame:
 
 
 def single_windows(docs: DataFrame, runs: DataFrame, kind: Windows) -> DataFrame:
-    """The windows of the given runs that have an earlier twin among them: doc_key, first, windows (always 1)."""
-    wanted = runs.groupBy("doc_key").agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
+    """The windows of the given runs that have an earlier twin among them: doc_key, first, windows.
+
+    A run travels as one row with the hashes of its windows, to the task of its lead.
+    """
+    wanted = runs.groupBy("doc_key").agg(F.collect_set(F.struct("first", "windows", "lead")).alias("runs"))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = batch.column("runs")
             for part in text_slices(batch.column("text")):
                 codes, bounds = kind.units(part)
-                text, first, count = flat_spans(spans.slice(part.first_row, len(part)))
-                text, first = np.repeat(text, count), np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                start = bounds[text] + first
-                value = run_hashes(prefix_sums(codes), start, start + kind.width)
-                row = text + part.first_row
+                chosen = spans.slice(part.first_row, len(part))
+                text, first, count = flat_spans(chosen)
+                start = np.repeat(bounds[text] + first, count) + counted(count)
+                values = run_hashes(prefix_sums(codes), start, start + kind.width)
+                row, ends = text + part.first_row, np.cumsum(count)
+                packed = [values[end - n : end].tobytes() for end, n in zip(ends, count, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(batch.column("doc_id").to_numpy()[row]), pa.array(batch.column("doc_key").to_numpy()[row]),
-                        pa.array(first, pa.int32()), pa.array(value.view(np.int64)),
+                        pa.array(first, pa.int32()), chosen.flatten().field(2), pa.array(packed, pa.binary()),
                     ],
-                    names=["doc_id", "doc_key", "first", "value"],
+                    names=["doc_id", "doc_key", "first", "lead", "values"],
                 )
 
-    found = docs.join(wanted, "doc_key").mapInArrow(hashes, "doc_id long, doc_key long, first int, value long")
-    earliest = found.groupBy("value").agg(F.min(place_of(kind)).alias("earliest"), F.max(place_of(kind)).alias("latest"))
-    return (
-        found.join(earliest.where("earliest < latest"), "value")
-        .where(place_of(kind) > F.col("earliest"))
-        .select("doc_key", "first", F.lit(1).alias("windows"))
-    )
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["lead"]):
+            packed = rows.column("values").to_pylist()
+            count = np.array([len(each) // 8 for each in packed])
+            doc_id, doc_key, first = (np.repeat(rows.column(name).to_numpy(), count) for name in ("doc_id", "doc_key", "first"))
+            first = first + counted(count)
+            again = np.flatnonzero(repeats_earlier(np.frombuffer(b"".join(packed), np.uint64), doc_id, doc_key, first, kind.within))
+            # Neighbouring windows leave as one span.
+            heads = np.flatnonzero(np.diff(again, prepend=-2) != 1)
+            heads = np.union1d(heads, np.flatnonzero(np.isin(again, np.cumsum(count))))
+            length = np.diff(np.append(heads, len(again)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_key[again[heads]]), pa.array(first[again[heads]], pa.int32()), pa.array(length, pa.int32())],
+                names=["doc_key", "first", "windows"],
+            )
+
+    found = docs.join(wanted, "doc_key").mapInArrow(hashes, "doc_id long, doc_key long, first int, lead long, values binary")
+    return found.repartition("lead").sortWithinPartitions("lead").mapInArrow(compare, "doc_key long, first int, windows int")
+
+
+def counted(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on up to each length, one after another."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
 def flat_spans(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from talentscope.llm.components import connected_components
 from talentscope.llm.hashing import TextSlice, mixed, shingle_hashes, text_slices, words_of
+from talentscope.llm.ordering import whole_groups
 from talentscope.llm.repeats import NO_ID, keyed
 from talentscope.llm.storage import stored
 
@@ -198,25 +199,6 @@ def sharing_lists(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return lists.mapInArrow(gather, "list_id long, members array<long>").dropDuplicates(["list_id"])
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Sorted rows again, cut so that no group of equal keys is split."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(key).to_numpy() for key in keys]
-        changes = np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1
-        if waiting and any(waiting[-1].column(key)[-1] != batch.column(key)[0] for key in keys):
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-        if len(changes):
-            yield pa.Table.from_batches([*waiting, batch.slice(0, int(changes[-1]))])
-            waiting = []
-        waiting.append(batch.slice(int(changes[-1]) if len(changes) else 0))
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def may_match(sizes: np.ndarray, bitmaps: list[np.ndarray], one: int, others: np.ndarray) -> np.ndarray:
     """Which others could be similar to one: the sets differ at least where their bitmaps do."""
     total = sizes[one] + sizes[others]
