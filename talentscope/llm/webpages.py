@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A range of addresses holds at least about this many pages, as those at its edge have only one neighbour.
+RANGE_PAGES = 500
 #: Elements whose content is never text of the page.
 RAW = ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg")
 #: Elements that hold no article text.
@@ -166,7 +168,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         return {"page_id": row["page_id"], "url": row["url"], "text": text, "n_chars": len(text)}
 
     result = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
-    blocks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), pages.count() // RANGE_PAGES + 1)
     return (
         placed.repartitionByRange(blocks, *order)
         .sortWithinPartitions(*order)
