@@ -1,11 +1,9 @@
 """The classifier presets compared on the wide table, as MLlib estimators.
 
-Each preset names a family and its defaults; the boosted presets stand for the
-capabilities of popular boosting libraries (depth-wise, deep and fast, small
-leaves with histogram bins, long and slow), expressed with MLlib's
-``GBTClassifier``, which is first-order and grows trees level by level.
-``knn`` is not an MLlib estimator; it is built from DataFrame joins in
-``talentscope.operators.knn``.
+The boosted presets of the comparison are in ``talentscope.operators.boosting``; they are
+fitted by the thousand trees, one task per model. ``gbt_histogram`` here is the MLlib
+estimator for a single model that is fitted across the cluster. ``knn`` is built from
+DataFrame joins in ``talentscope.operators.knn``.
 """
 
 from __future__ import annotations
@@ -65,16 +63,6 @@ def forest() -> RandomForestClassifier:
     )
 
 
-def gbm() -> GBTClassifier:
-    """Log-loss boosting: 100 trees of depth 3, learning rate 0.1."""
-    return GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=64, seed=SEED, **_COMMON)
-
-
-def gbt_deep() -> GBTClassifier:
-    """Deeper, faster boosting: 100 trees of depth 6, learning rate 0.3."""
-    return GBTClassifier(maxIter=100, maxDepth=6, stepSize=0.3, maxBins=64, seed=SEED, **_COMMON)
-
-
 def gbt_histogram(n_trees: int = 100, learning_rate: float = 0.1, feature_fraction: float = 1.0) -> GBTClassifier:
     """Boosting with small leaves: at most 31 leaves (depth 4 gives at most 16),
     at least 20 rows per leaf, features in at most 255 bins."""
@@ -90,11 +78,6 @@ def gbt_histogram(n_trees: int = 100, learning_rate: float = 0.1, feature_fracti
     )
 
 
-def gbt_slow_rate() -> GBTClassifier:
-    """Long, slow boosting: 1,000 trees of depth 6, learning rate 0.03."""
-    return GBTClassifier(maxIter=1000, maxDepth=6, stepSize=0.03, maxBins=64, seed=SEED, **_COMMON)
-
-
 def feature_subset(fraction: float) -> str:
     """MLlib's feature-subset string for a share of features; 1.0 means all
     (the string ``"1"`` would mean a single feature)."""
@@ -105,12 +88,4 @@ def estimator(name: str, n_train: int):
     """The MLlib estimator of a preset; ``n_train`` sizes the logistic penalty."""
     if name == "logistic":
         return logistic(n_train)
-    builders = {
-        "tree": tree,
-        "forest": forest,
-        "gbm": gbm,
-        "gbt_deep": gbt_deep,
-        "gbt_histogram": gbt_histogram,
-        "gbt_slow_rate": gbt_slow_rate,
-    }
-    return builders[name]()
+    return {"tree": tree, "forest": forest}[name]()

@@ -12,7 +12,8 @@ row, bounded by k) for jobs that need them side by side, such as k-NN.
 
 ``fit_predict`` fits one MLlib estimator per fold from a driver thread pool (as
 ``CrossValidator(parallelism=...)`` does), scores the held-out rows and returns the
-union of the out-of-fold predictions.
+union of the out-of-fold predictions. ``fit_predict_boosted`` does the same for boosted
+trees, with one task per fold.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentscope.operators import classifiers
+from talentscope.operators import boosting, classifiers
 from talentscope.operators.features import POSITIVE_LABEL
 from talentscope.operators.transforms import binary_label, fold_training_stats, q, scale_with
 
@@ -88,12 +89,6 @@ def fold_sizes(wide: DataFrame) -> dict[int, int]:
     return {g: total - n for g, n in counts.items()}
 
 
-def training_sizes(prepared: DataFrame) -> dict[int, int]:
-    """Training rows per model fold of a ``prepare_folds`` table (k numbers)."""
-    rows = prepared.where(~F.col("is_test")).groupBy("model_fold").count().collect()
-    return {int(r["model_fold"]): int(r["count"]) for r in rows}
-
-
 def _vectorised(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector("features")).withColumn(
         "label_d", F.col("label").cast("double")
@@ -148,3 +143,17 @@ def fit_predict(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def fit_predict_boosted(wide: DataFrame, attrs: list[str], params: boosting.BoostingParams, keys: list[str]) -> DataFrame:
+    """Out-of-fold predictions of boosted trees over ``wide`` (with its ``fold`` column)."""
+    sizes = fold_sizes(wide)
+    k = max(sizes, default=0) + 1
+    prepared = prepare_folds(wide, attrs, k, keys)
+    train = prepared.where(~F.col("is_test")).select(F.col("model_fold").alias("task"), "features", "label")
+    models = boosting.fit_models(train, max(sizes.values(), default=0), [params] * k)
+    test = prepared.where("is_test").select(*keys, "fold", F.col("label").cast("int").alias("label"), "features")
+    score = F.col("scores")[0]
+    return boosting.score_with(test, [[model] for model in models]).select(
+        *keys, "fold", "label", score.alias("score"), (score > 0.5).cast("int").alias("prediction")
+    )

@@ -2,22 +2,22 @@
 
 ``tune_boosted_model`` grid-searches learning rate x trees x feature share by 3-fold
 accuracy, refits the winner on all wide rows with its preprocessing, and saves the
-``PipelineModel``. The search results and the saved model are named by the feature
+preprocessing and trees. The search results and the saved model are named by the feature
 table's fingerprint, so explaining, re-estimating and scoring reuse them instead of
 searching again.
 """
 
 from __future__ import annotations
 
-import re
-from concurrent.futures import ThreadPoolExecutor
+import pickle
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from talentscope.operators import classifiers, crossval, features, preprocessing
+from talentscope.operators import boosting, crossval, features, preprocessing
 from talentscope.operators.transforms import binary_label
 from talentscope.plans.features import write_feature_table
 from talentscope.plans.ingest import scoring_feature_df
@@ -31,39 +31,43 @@ GRID = [(lr, n, ff) for lr in LEARNING_RATES for n in TREE_COUNTS for ff in FEAT
 SEARCH_FOLDS = 3
 RMSE_FOLDS = 5
 TOP_FEATURES = 10
-# Concurrent fits during the search (each fit runs its own Spark jobs).
-SEARCH_PARALLELISM = 12
+
+
+def _params(rate: float, trees: int, share: float) -> boosting.BoostingParams:
+    return replace(boosting.PRESETS["gbt_histogram"], rate=rate, trees=trees, feature_share=share)
 
 
 def _search(cv: CrossValidation) -> DataFrame:
+    """Mean accuracy of each candidate.
+
+    Candidates that differ only in their number of trees share one fit: the first trees of
+    the longer model are the shorter one.
+    """
     name = f"tuning_{cv.tag}"
     if cv.store.has_table(name):
         return cv.store.read_table(name)
     folded = cv.folded()
-    stats = crossval.fold_stats_rows(folded, cv.attrs)
     sizes = crossval.fold_sizes(folded)
-
-    def one(task: tuple[int, int]) -> tuple[int, int, float]:
-        ci, g = task
-        lr, n_trees, ff = GRID[ci]
-        est = classifiers.gbt_histogram(n_trees, lr, ff)
-        view = crossval.fold_view(folded, cv.attrs, g, stats[g], features.WIDE_KEYS)
-        fitted = crossval.fit_fold(view, "gbt_histogram", g, sizes[g], est)
-        scored = crossval.score_rows(fitted, view.where(F.col("is_test")), features.WIDE_KEYS)
-        acc = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
-        return ci, g, float(acc or 0.0)
-
-    tasks = [(ci, g) for ci in range(len(GRID)) for g in sorted(sizes)]
-    with ThreadPoolExecutor(max_workers=SEARCH_PARALLELISM) as pool:
-        results = list(pool.map(one, tasks))
-    per_candidate: dict[int, list[float]] = {}
-    for ci, _, acc in results:
-        per_candidate.setdefault(ci, []).append(acc)
-    means = [sum(per_candidate[ci]) / len(per_candidate[ci]) for ci in range(len(GRID))]
-    best = max(range(len(GRID)), key=lambda ci: (means[ci], -ci))
-    rows = [(lr, n, ff, means[ci], ci == best) for ci, (lr, n, ff) in enumerate(GRID)]
+    k = max(sizes, default=0) + 1
+    fits = [(rate, share) for rate in LEARNING_RATES for share in FEATURE_FRACTIONS]
+    prepared = crossval.prepare_folds(folded, cv.attrs, k, features.WIDE_KEYS)
+    train = prepared.where(~F.col("is_test")).withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
+    models = boosting.fit_models(
+        train.select((F.col("fit") * k + F.col("model_fold")).alias("task"), "features", "label"),
+        max(sizes.values(), default=0),
+        [_params(rate, max(TREE_COUNTS), share) for rate, share in fits for _ in range(k)],
+    )
+    test = prepared.where("is_test").select("fold", "label", "features")
+    scored = boosting.score_with(test, [models[fold::k] for fold in range(k)], TREE_COUNTS)
+    right = ((F.col("score") > 0.5).cast("int") == F.col("label")).cast("double")
+    per_fold = scored.select("fold", "label", F.posexplode("scores").alias("place", "score")).groupBy("place", "fold")
+    means = {r.place: r.mean for r in per_fold.agg(F.avg(right).alias("a")).groupBy("place").agg(F.avg("a").alias("mean")).collect()}
+    order = [(rate, trees, share) for rate, share in fits for trees in TREE_COUNTS]
+    accuracy = {candidate: means.get(place, 0.0) for place, candidate in enumerate(order)}
+    best = max(GRID, key=lambda candidate: (accuracy[candidate], -GRID.index(candidate)))
     table = cv.spark.createDataFrame(
-        rows, "learning_rate double, n_trees int, feature_fraction double, mean_accuracy double, is_best boolean"
+        [(*candidate, accuracy[candidate], candidate == best) for candidate in GRID],
+        "learning_rate double, n_trees int, feature_fraction double, mean_accuracy double, is_best boolean",
     )
     return cv.store.write_table(table, name)
 
@@ -73,8 +77,10 @@ def best_params(results: DataFrame) -> tuple[float, int, float]:
     return float(row.learning_rate), int(row.n_trees), float(row.feature_fraction)
 
 
-def _tuned_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, list[str], CrossValidation]:
-    """The saved tuned model for the current feature table, searching and fitting if needed."""
+def _tuned_model(
+    spark: SparkSession, tables_dir: str
+) -> tuple[PipelineModel, boosting.Booster, list[str], CrossValidation]:
+    """The saved preprocessing and boosted trees for the current feature table, searching and fitting if needed."""
     cv = CrossValidation(spark, tables_dir, k=SEARCH_FOLDS)
     results = _search(cv)
     path = cv.store.model_path(f"tuned_boosted_{cv.tag}")
@@ -82,19 +88,21 @@ def _tuned_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, l
     if not cv.store.has_table(log):
         lr, n_trees, ff = best_params(results)
         wide = write_feature_table(spark, tables_dir, cv.store)
-        train = wide.withColumn("label_d", binary_label("potential_label", features.POSITIVE_LABEL).cast("double"))
-        model = preprocessing.fit_pipeline(train, cv.attrs, classifiers.gbt_histogram(n_trees, lr, ff))
-        model.write().overwrite().save(path)
-        cv.store.write_table(
-            spark.createDataFrame([(path, ",".join(cv.attrs))], "path string, attributes string"), log
-        )
+        stages = [preprocessing.preprocessor(preprocessing.fitted_statistics(wide, cv.attrs), cv.attrs), preprocessing.assembler(cv.attrs)]
+        prepare = PipelineModel(stages)
+        prepare.write().overwrite().save(path)
+        label = binary_label("potential_label", features.POSITIVE_LABEL).alias("label")
+        train = prepare.transform(wide).select(F.lit(0).alias("task"), vector_to_array("features").alias("features"), label)
+        (model,) = boosting.fit_models(train, wide.count(), [_params(lr, n_trees, ff)])
+        saved = [(path, ",".join(cv.attrs), bytearray(pickle.dumps(model)))]
+        cv.store.write_table(spark.createDataFrame(saved, "path string, attributes string, model binary"), log)
     entry = cv.store.read_table(log).first()
-    return PipelineModel.load(entry.path), entry.attributes.split(","), cv
+    return PipelineModel.load(entry.path), pickle.loads(entry.model), entry.attributes.split(","), cv
 
 
 def tune_boosted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid search by 3-fold accuracy; refit and save the winner; return the search table."""
-    _, _, cv = _tuned_model(spark, tables_dir)
+    *_, cv = _tuned_model(spark, tables_dir)
     return _search(cv)
 
 
@@ -105,13 +113,7 @@ def cv_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     cv = CrossValidation(spark, tables_dir, k=RMSE_FOLDS)
     name = f"rmse_predictions_{cv.tag}_{lr}_{n_trees}_{ff}".replace(".", "p")
     if not cv.store.has_table(name):
-        preds = crossval.fit_predict(
-            cv.folded(),
-            cv.attrs,
-            "gbt_histogram",
-            features.WIDE_KEYS,
-            estimator_for=lambda n: classifiers.gbt_histogram(n_trees, lr, ff),
-        )
+        preds = crossval.fit_predict_boosted(cv.folded(), cv.attrs, _params(lr, n_trees, ff), features.WIDE_KEYS)
         cv.store.write_table(preds, name)
     preds = cv.store.read_table(name)
     per_fold = preds.groupBy("fold").agg(
@@ -120,19 +122,17 @@ def cv_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_fold.agg(F.avg("rmse").alias("rmse"))
 
 
-_SPLIT = re.compile(r"If \(feature (\d+) ")
-
-
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split counts and share of total split gain of each feature of the tuned model."""
-    model, attrs, _ = _tuned_model(spark, tables_dir)
-    booster = model.stages[-1]
+    _, model, attrs, _ = _tuned_model(spark, tables_dir)
     names = preprocessing.feature_names(attrs)
-    counts = [0] * len(names)
-    for i in _SPLIT.findall(booster.toDebugString):
-        counts[int(i)] += 1
-    gains = booster.featureImportances.toArray()
-    rows = [(n, counts[i], float(gains[i]) if i < len(gains) else 0.0) for i, n in enumerate(names)]
+    counts, gains = [0] * len(names), [0.0] * len(names)
+    for tree in model.trees:
+        for feature, gain in zip(tree.feature[tree.left > 0], tree.gain[tree.left > 0], strict=True):
+            counts[feature] += 1
+            gains[feature] += float(gain)
+    total = sum(gains) or 1.0
+    rows = [(name, count, gain / total) for name, count, gain in zip(names, counts, gains, strict=True)]
     return spark.createDataFrame(rows, "feature string, split_count long, gain_share double")
 
 
@@ -150,10 +150,13 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_unlabelled_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the uploaded, unlabelled players with the saved tuned model."""
-    model, attrs, cv = _tuned_model(spark, tables_dir)
+    prepare, model, attrs, cv = _tuned_model(spark, tables_dir)
     rows = preprocessing.align_columns(scoring_feature_df(spark, tables_dir), attrs)
-    scored = model.transform(rows)
-    score = vector_to_array("probability").getItem(1)
+    ready = prepare.transform(rows).select(
+        "player_id", "position_id", F.lit(0).alias("fold"), vector_to_array("features").alias("features")
+    )
+    scored = boosting.score_with(ready, [[model]])
+    score = F.col("scores")[0]
     predictions = scored.select(
         "player_id",
         "position_id",
