@@ -24,12 +24,16 @@ VERDICTS_CSV_SCHEMA = T.StructType([f for f in VERDICTS_SCHEMA.fields if f.name
 def read_delimited(
     spark: SparkSession, path: str, schema: T.StructType, sep: str = ";", strict: bool = True
 ) -> DataFrame:
-    """Read delimited files with a header into ``schema``'s columns, by name."""
+    """Read delimited files with a header into ``schema``'s columns, by name.
+
+    All files of a folder must order their columns alike; reading fails otherwise.
+    """
     raw = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
         .csv(path)
     )
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
