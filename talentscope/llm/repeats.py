@@ -6,7 +6,8 @@ choice depends on the window's content alone, so equal windows meet under equal
 Neighbouring windows mostly share their lead; such a run travels as one row with one hash:
 
 * runs of equal content repeat as a whole;
-* a lead that occurs with different runs is contested: only there are the hashes of single
+* two different runs can only share a window if they agree well beyond their lead, on its
+  left or on its right. Runs that do are contested: only there are the hashes of single
   windows compared.
 
 Equal runs of one Arrow batch are reduced to their first before the shuffle, so a passage
@@ -27,7 +28,7 @@ from talentscope.llm.hashing import BYTE_CODES, TextSlice, mixed, prefix_sums, r
 from talentscope.llm.ordering import whole_groups
 
 NO_ID = 2**63 - 1
-RUNS = "doc_id long, doc_key long, first int, windows int, lead long, segment long, repeated boolean"
+RUNS = "doc_id long, doc_key long, first int, windows int, lead long, segment long, left int, right int, repeated boolean"
 
 
 @dataclass(frozen=True)
@@ -64,10 +65,15 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def window_runs(codes: np.ndarray, bounds: np.ndarray, kind: Windows) -> tuple[np.ndarray, ...]:
-    """Text number, first window, number of windows, lead and content hash of each run."""
+    """Text number, first window, number of windows, lead, content, left and right side of each run.
+
+    The last four are hashes. A window that starts at least `reach` units before its lead holds
+    the left side, which is the lead and that many units before it; any other window holds the
+    right side. So runs with a common window have a common side.
+    """
     windows = np.maximum(np.diff(bounds) - kind.width + 1, 0)
     if not windows.any():
-        return tuple(np.zeros(0, dtype) for dtype in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, dtype) for dtype in (np.int64, np.int64, np.int64, *[np.uint64] * 4))
     sums = prefix_sums(codes)
     start = np.arange(len(codes) - kind.lead + 1)
     place = np.uint64((1 << len(codes).bit_length()) - 1)
@@ -84,13 +90,14 @@ def window_runs(codes: np.ndarray, bounds: np.ndarray, kind: Windows) -> tuple[n
     heads = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
     count = np.diff(np.append(heads, len(anchor)))
     first, anchor, text = window[heads], anchor[heads], text[heads]
-    return (
-        text,
-        first - bounds[text],
-        count,
-        run_hashes(sums, anchor, anchor + kind.lead),
-        run_hashes(sums, first, first + count + kind.width - 1),
-    )
+    content = mixed(run_hashes(sums, first, first + count + kind.width - 1) + count.astype(np.uint64))
+    left, right = content.copy(), content.copy()  # a side that no window holds matches nothing else
+    reach = (kind.width - kind.lead) // 2
+    held = anchor - first >= reach
+    left[held] = run_hashes(sums, anchor[held] - reach, anchor[held] + kind.lead)
+    held = anchor - (first + count - 1) < reach
+    right[held] = run_hashes(sums, anchor[held], anchor[held] + kind.width - reach + 1)
+    return text, first - bounds[text], count, run_hashes(sums, anchor, anchor + kind.lead), content, left, right
 
 
 def runs_of(docs: DataFrame, kind: Windows) -> DataFrame:
@@ -107,16 +114,17 @@ def runs_of(docs: DataFrame, kind: Windows) -> DataFrame:
                 found.append((text + part.first_row, *rest))
             if not found:
                 continue
-            row, first, count, lead, segment = (np.concatenate(column) for column in zip(*found, strict=True))
+            row, first, count, lead, segment, left, right = (np.concatenate(column) for column in zip(*found, strict=True))
             doc_id, doc_key = (batch.column(name).to_numpy()[row] for name in ("doc_id", "doc_key"))
-            repeated = repeats_earlier(mixed(lead ^ mixed(segment + count.astype(np.uint64))), doc_id, doc_key, first, kind.within)
+            repeated = repeats_earlier(mixed(lead ^ segment), doc_id, doc_key, first, kind.within)
             lead = np.where(repeated, mixed(segment + first.astype(np.uint64)), lead)  # spread over all tasks
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(doc_id), pa.array(doc_key), pa.array(first, pa.int32()), pa.array(count, pa.int32()),
-                    pa.array(lead.view(np.int64)), pa.array(segment.view(np.int64)), pa.array(repeated),
+                    pa.array(lead.view(np.int64)), pa.array(segment.view(np.int64)),
+                    *(pa.array(side.astype(np.uint32).view(np.int32)) for side in (left, right)), pa.array(repeated),
                 ],
-                names=["doc_id", "doc_key", "first", "windows", "lead", "segment", "repeated"],
+                names=["doc_id", "doc_key", "first", "windows", "lead", "segment", "left", "right", "repeated"],
             )
 
     return docs.mapInArrow(find, RUNS)
@@ -145,15 +153,18 @@ def place_of(kind: Windows) -> Column:
 
 
 def compared_runs(runs: DataFrame, kind: Windows) -> DataFrame:
-    """Mark runs whose content has an earlier run, and add `contested`: other runs share the lead."""
-    by_lead = Window.partitionBy("lead").orderBy("segment", "windows").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    by_content = Window.partitionBy("lead", "segment", "windows")
-    content = F.struct("segment", "windows")
+    """Mark runs whose content has an earlier run, and add `contested`: another run may share some windows."""
+
+    def differs(side: str) -> Column:
+        same_side = Window.partitionBy("lead", side)
+        return F.min("segment").over(same_side) != F.max("segment").over(same_side)
+
+    earliest = F.min(place_of(kind)).over(Window.partitionBy("lead", "segment"))
     return (
-        runs.withColumn("contested", F.first(content).over(by_lead) != F.last(content).over(by_lead))
-        .withColumn("repeated", F.col("repeated") | (place_of(kind) > F.min(place_of(kind)).over(by_content)))
+        runs.repartition("lead")
+        .withColumn("repeated", F.col("repeated") | (place_of(kind) > earliest))
+        .withColumn("contested", differs("left"))
+        .withColumn("contested", F.col("contested") | differs("right"))
     )
 
 

@@ -34,14 +34,12 @@ class SuffixLevels:
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, StoredTable]] = []
-        self._latest: tuple[int, DataFrame] | None = None
 
-    def add(self, batch: DataFrame) -> DataFrame:
+    def add(self, batch: DataFrame, last: bool = False) -> DataFrame:
         """Index keyed documents and return the runs, old or new, that have an earlier or a contested twin.
 
-        The batch's own level is written when the next batch arrives.
+        Nothing meets the last batch later, so its level is not written.
         """
-        self._settle()
         size, merged = 1, 0
         for level_size, _ in reversed(self.levels):
             if level_size != size:
@@ -50,21 +48,20 @@ class SuffixLevels:
         kept = len(self.levels) - merged
         rows = runs_of(batch, BYTE_WINDOWS).withColumn("level", F.lit(kept))
         for number, (_, level) in enumerate(self.levels):
-            rows = rows.unionByName(level.rows.withColumns({"repeated": F.lit(False), "level": F.lit(min(number, kept))}))
+            old = level.rows.where("not repeated").drop("contested")
+            rows = rows.unionByName(old.withColumn("level", F.lit(min(number, kept))))
         compared = compared_runs(rows, BYTE_WINDOWS)
-        self._latest = size, compared.where((F.col("level") == kept) & ~F.col("repeated"))
-        return compared.where("repeated or contested").drop("level")
-
-    def _settle(self) -> None:
-        """Write the level of the latest batch in place of those it merges."""
-        if self._latest is None:
-            return
-        size, rows = self._latest
-        level = stored(rows.select("doc_id", "doc_key", "first", "windows", "lead", "segment"))
-        while self.levels and self.levels[-1][0] < size:
-            self.levels.pop()[1].discard()
-        self.levels.append((size, level))
-        self._latest = None
+        if not last:
+            level = stored(compared.where((F.col("level") == kept) | F.col("repeated") | F.col("contested")))
+            compared = level.rows
+        found = compared.where("repeated or contested").select("doc_key", "first", "windows", "lead", "repeated", "contested")
+        found = stored(found).rows
+        if not last:
+            for _, old in self.levels[kept:]:
+                old.discard()
+            rows = level.rows.where(F.col("level") == kept).drop("level")
+            self.levels[kept:] = [(size, StoredTable(level.path, rows))]
+        return found
 
 
 def remove_repeated_strings(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -81,7 +78,7 @@ def remove_repeated_strings(docs: DataFrame, batches: int = BATCHES) -> DataFram
     levels, found = SuffixLevels(), None
     for low, high in zip([None, *cuts], [*cuts, None], strict=True):
         batch = source if low is None else source.where(F.col("doc_id") > low)
-        runs = stored(levels.add(batch if high is None else batch.where(F.col("doc_id") <= high))).rows
+        runs = levels.add(batch if high is None else batch.where(F.col("doc_id") <= high), last=high is None)
         found = runs if found is None else found.unionByName(runs)
     spans = repeated_spans(source, found, BYTE_WINDOWS)
 
