@@ -10,8 +10,8 @@ Neighbouring windows mostly share their lead; such a run travels as one row with
   left or on its right. Runs that do are contested: only there are the hashes of single
   windows compared.
 
-Equal runs of one Arrow batch are reduced to their first before the shuffle, so a passage
-that a third of all documents share sends one row per batch.
+Equal runs of one lot of texts are reduced to their first before the shuffle, so a passage
+that a third of all documents share sends one row per lot.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from talentscope.llm.hashing import BYTE_CODES, TextSlice, mixed, prefix_sums, r
 from talentscope.llm.ordering import whole_groups
 
 NO_ID = 2**63 - 1
+LOT_RUNS = 200_000
 RUNS = "doc_id long, doc_key long, first int, windows int, lead long, segment long, left int, right int, repeated boolean"
 
 
@@ -103,29 +104,36 @@ def window_runs(codes: np.ndarray, bounds: np.ndarray, kind: Windows) -> tuple[n
 def runs_of(docs: DataFrame, kind: Windows) -> DataFrame:
     """All runs of windows of keyed documents (columns RUNS).
 
-    Runs that repeat an earlier one of the same Arrow batch are marked; they need no partner.
+    They leave in lots of about LOT_RUNS; those that repeat an earlier run of their lot are
+    marked and need no partner.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found, size = [], 0
             for part in text_slices(batch.column("text")):
                 text, *rest = window_runs(*kind.units(part), kind)
                 found.append((text + part.first_row, *rest))
-            if not found:
-                continue
-            row, first, count, lead, segment, left, right = (np.concatenate(column) for column in zip(*found, strict=True))
-            doc_id, doc_key = (batch.column(name).to_numpy()[row] for name in ("doc_id", "doc_key"))
-            repeated = repeats_earlier(mixed(lead ^ segment), doc_id, doc_key, first, kind.within)
-            lead = np.where(repeated, mixed(segment + first.astype(np.uint64)), lead)  # spread over all tasks
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(doc_id), pa.array(doc_key), pa.array(first, pa.int32()), pa.array(count, pa.int32()),
-                    pa.array(lead.view(np.int64)), pa.array(segment.view(np.int64)),
-                    *(pa.array(side.astype(np.uint32).view(np.int32)) for side in (left, right)), pa.array(repeated),
-                ],
-                names=["doc_id", "doc_key", "first", "windows", "lead", "segment", "left", "right", "repeated"],
-            )
+                size += len(text)
+                if size > LOT_RUNS:
+                    yield lot(batch, found)
+                    found, size = [], 0
+            if found:
+                yield lot(batch, found)
+
+    def lot(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        row, first, count, lead, segment, left, right = (np.concatenate(column) for column in zip(*found, strict=True))
+        doc_id, doc_key = (batch.column(name).to_numpy()[row] for name in ("doc_id", "doc_key"))
+        repeated = repeats_earlier(mixed(lead ^ segment), doc_id, doc_key, first, kind.within)
+        lead = np.where(repeated, mixed(segment + first.astype(np.uint64)), lead)  # spread over all tasks
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(doc_id), pa.array(doc_key), pa.array(first, pa.int32()), pa.array(count, pa.int32()),
+                pa.array(lead.view(np.int64)), pa.array(segment.view(np.int64)),
+                *(pa.array(side.astype(np.uint32).view(np.int32)) for side in (left, right)), pa.array(repeated),
+            ],
+            names=["doc_id", "doc_key", "first", "windows", "lead", "segment", "left", "right", "repeated"],
+        )
 
     return docs.mapInArrow(find, RUNS)
 

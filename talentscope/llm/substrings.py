@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentscope.llm.hashing import text_slices
 from talentscope.llm.repeats import NO_ID, Windows, compared_runs, covered, keyed, repeated_spans, runs_of
 
 WINDOW_WORDS = 50
@@ -33,16 +34,18 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [text.encode().split() for text in batch.column("text").to_pylist()]
-            n_words = np.array([len(each) for each in words], np.int64)
-            gone, offsets = covered(n_words, batch.column("spans"), WINDOW_WORDS)
-            removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[offsets])
-            kept = [
-                b" ".join(np.array(each, object)[~gone[start : start + len(each)]] if n else each).decode()
-                for each, start, n in zip(words, offsets, removed, strict=False)
-            ]
-            columns = [batch.column("doc_id"), pa.array(kept, pa.string()), pa.array(n_words), pa.array(removed)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "kept", "n_words", "n_removed"])
+            for part in text_slices(batch.column("text")):
+                rows = batch.slice(part.first_row, len(part))
+                words = [text.encode().split() for text in rows.column("text").to_pylist()]
+                n_words = np.array([len(each) for each in words], np.int64)
+                gone, offsets = covered(n_words, rows.column("spans"), WINDOW_WORDS)
+                removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[offsets])
+                kept = [
+                    b" ".join(np.array(each, object)[~gone[start : start + len(each)]] if n else each).decode()
+                    for each, start, n in zip(words, offsets, removed, strict=False)
+                ]
+                columns = [rows.column("doc_id"), pa.array(kept, pa.string()), pa.array(n_words), pa.array(removed)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "kept", "n_words", "n_removed"])
 
     cleaned = source.join(spans, "doc_key", "left").mapInArrow(cut, "doc_id long, kept string, n_words long, n_removed long")
     return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentscope.llm.hashing import text_slices
 from talentscope.llm.ordering import key_ranges
 from talentscope.llm.repeats import NO_ID, Windows, compared_runs, covered, keyed, repeated_spans, runs_of
 from talentscope.llm.storage import StoredTable, stored
@@ -84,22 +85,20 @@ def remove_repeated_strings(docs: DataFrame, batches: int = BATCHES) -> DataFram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text.encode() for text in batch.column("text").to_pylist()]
-            n_bytes = np.array([len(text) for text in texts], np.int64)
-            gone, offsets = covered(n_bytes, batch.column("spans"), MATCH_BYTES)
-            starts = gone.copy()
-            starts[1:] &= ~gone[:-1]
-            heads = offsets[:-1][n_bytes > 0]
-            starts[heads] = gone[heads]
-            removed, runs = (np.diff(np.concatenate([[0], np.cumsum(each)])[offsets]) for each in (gone, starts))
-            kept = [
-                np.frombuffer(text, np.uint8)[~gone[start : start + len(text)]].tobytes() if n else text
-                for text, start, n in zip(texts, offsets, removed, strict=False)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(n_bytes), pa.array(removed), pa.array(runs)],
-                names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
-            )
+            for part in text_slices(batch.column("text")):
+                rows, n_bytes = batch.slice(part.first_row, len(part)), np.diff(part.offsets)
+                gone, offsets = covered(n_bytes, rows.column("spans"), MATCH_BYTES)
+                starts = gone.copy()
+                starts[1:] &= ~gone[:-1]
+                heads = offsets[:-1][n_bytes > 0]
+                starts[heads] = gone[heads]
+                removed, runs = (np.diff(np.concatenate([[0], np.cumsum(each)])[offsets]) for each in (gone, starts))
+                left, ends = part.data[~gone].tobytes(), np.cumsum(n_bytes - removed)
+                kept = [left[end - n : end] for end, n in zip(ends, n_bytes - removed, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array(kept, pa.binary()), pa.array(n_bytes), pa.array(removed), pa.array(runs)],
+                    names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
+                )
 
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     cleaned = source.join(spans, "doc_key", "left").mapInArrow(cut, schema)
