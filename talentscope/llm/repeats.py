@@ -125,7 +125,9 @@ def runs_of(docs: DataFrame, kind: Windows) -> DataFrame:
         row, first, count, lead, segment, left, right = (np.concatenate(column) for column in zip(*found, strict=True))
         doc_id, doc_key = (batch.column(name).to_numpy()[row] for name in ("doc_id", "doc_key"))
         repeated = repeats_earlier(mixed(lead ^ segment), doc_id, doc_key, first, kind.within)
-        lead = np.where(repeated, mixed(segment + first.astype(np.uint64)), lead)  # spread over all tasks
+        # Settled runs need no hashes; under their document's key they travel together and take little room.
+        lead = np.where(repeated, doc_key.view(np.uint64), lead)
+        segment, left, right = (np.where(repeated, np.uint64(0), each) for each in (segment, left, right))
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(doc_id), pa.array(doc_key), pa.array(first, pa.int32()), pa.array(count, pa.int32()),

@@ -39,7 +39,7 @@ class SuffixLevels:
     def add(self, batch: DataFrame, last: bool = False) -> DataFrame:
         """Index keyed documents and return the runs, old or new, that have an earlier or a contested twin.
 
-        Nothing meets the last batch later, so its level is not written.
+        Nothing comes after the last batch, so its level is not written and all others are deleted.
         """
         size, merged = 1, 0
         for level_size, _ in reversed(self.levels):
@@ -57,9 +57,11 @@ class SuffixLevels:
             compared = level.rows
         found = compared.where("repeated or contested").select("doc_key", "first", "windows", "lead", "repeated", "contested")
         found = stored(found).rows
-        if not last:
-            for _, old in self.levels[kept:]:
-                old.discard()
+        for _, old in self.levels[0 if last else kept :]:
+            old.discard()
+        if last:
+            self.levels.clear()
+        else:
             rows = level.rows.where(F.col("level") == kept).drop("level")
             self.levels[kept:] = [(size, StoredTable(level.path, rows))]
         return found
