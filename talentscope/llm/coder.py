@@ -4,7 +4,7 @@ Ids are cut into blocks that start from a fresh state each, so any block can be
 For every id the last two ids and the last one each predict a successor. How often such
 predictions held so far in the block, at their present confidence, divides the probability
 between them and an order-0 model. That model holds the id frequencies of the whole segment
-and is stored with it. The range coder turns these probabilities into 16-bit digits.
+and is stored with it. The range coder turns these probabilities into 32-bit digits.
 
 All blocks of a segment are coded side by side, one id of each per step, with numpy.
 """
@@ -19,8 +19,9 @@ import numpy as np
 BLOCK_IDS = 4096
 IDS = 1 << 16
 CONTEXTS = 1 << 10
-_TOP, _LOW = np.uint64(1 << 32), np.uint64((1 << 32) - 1)
-_DIGIT, _TWO_DIGITS = np.uint64(16), np.uint64(32)
+#: Predictions and the order-0 model share 256 parts of IDS units each; every one keeps at least one part.
+_PARTS, _FREE_PARTS = 256, 253
+_WIDTH_BITS, _KEPT_BITS = 62, 30
 
 
 @dataclass(frozen=True)
@@ -44,113 +45,120 @@ class _Encoder:
     """Range encoders of several blocks; a digit may hold a carry until finish()."""
 
     def __init__(self, lanes: int, steps: int) -> None:
-        self.low = np.zeros(lanes, np.uint64)
-        self.range = np.full(lanes, 1 << 48, np.uint64)
-        self.digits = np.empty((lanes, 2 * steps + 4), np.uint32)
-        self.used = np.zeros(lanes, np.int64)
-
-    def narrow(self, lane: np.ndarray, unit: np.ndarray, start: np.ndarray, count: np.ndarray) -> None:
-        """Keep the part of each lane's range that begins at start and is count units wide."""
-        low, width = self.low[lane] + unit * start, unit * count
-        small = width < _TOP
-        if small.any():
-            out = lane[small]
-            self.digits[out, self.used[out]] = low[small] >> _TWO_DIGITS
-            self.used[out] += 1
-            low, width = np.where(small, (low & _LOW) << _DIGIT, low), np.where(small, width << _DIGIT, width)
-        self.low[lane], self.range[lane] = low, width
+        self.low = np.zeros(lanes, np.int64)
+        self.range = np.full(lanes, 1 << _WIDTH_BITS, np.int64)
+        self.digits = np.empty((lanes, steps + 2), np.int64)
+        self.first = np.arange(lanes) * (steps + 2)
+        self.next = self.first.copy()
+
+    def narrow(self, unit: np.ndarray, start: np.ndarray, count: np.ndarray) -> None:
+        """Keep the part of each range that begins at start and is count units wide."""
+        active = len(unit)
+        low, width = self.low[:active] + unit * start, unit * count
+        small = width < 1 << _KEPT_BITS
+        self.digits.reshape(-1)[self.next[:active]] = low >> _KEPT_BITS
+        self.next[:active] += small
+        shift = small * 32
+        self.low[:active] = np.where(small, low & ((1 << _KEPT_BITS) - 1), low) << shift
+        self.range[:active] = width << shift
 
     def finish(self) -> list[bytes]:
-        every = np.arange(len(self.low))
-        for _ in range(3):
-            self.digits[every, self.used] = self.low >> _TWO_DIGITS
-            self.used += 1
-            self.low = (self.low & _LOW) << _DIGIT
         out = []
-        for digits, used in zip(self.digits, self.used, strict=True):
-            digits = digits[:used].copy()
-            while (digits > 0xFFFF).any():
-                carry = digits >> 16
-                digits &= 0xFFFF
+        for row, used, low in zip(self.digits, self.next - self.first, self.low, strict=True):
+            row[used : used + 2] = low >> _KEPT_BITS, (low & ((1 << _KEPT_BITS) - 1)) << 2
+            digits = row[: used + 2]
+            while (carry := digits >> 32).any():
+                digits &= 0xFFFFFFFF
                 digits[:-1] += carry[1:]
-            out.append(digits.astype("<u2").tobytes())
+            out.append(digits.astype("<u4").tobytes())
         return out
 
 
 class _Decoder:
-    """Range decoders of several blocks."""
+    """Range decoders of several blocks; low is the coded value above the encoder's own low end."""
 
     def __init__(self, blocks: list[bytes]) -> None:
-        digits = [np.frombuffer(block, "<u2") for block in blocks]
-        self.digits = np.zeros((len(blocks), max(map(len, digits)) + 2), np.uint16)
-        for row, each in zip(self.digits, digits, strict=True):
-            row[: len(each)] = each
-        first = self.digits[:, :3].astype(np.uint64)
-        self.low = (first[:, 0] << _TWO_DIGITS) | (first[:, 1] << _DIGIT) | first[:, 2]
-        self.range = np.full(len(blocks), 1 << 48, np.uint64)
-        self.used = np.full(len(blocks), 3)
-
-    def narrow(self, lane: np.ndarray, unit: np.ndarray, start: np.ndarray, count: np.ndarray) -> None:
-        """Follow the encoder; low is the coded value above the encoder's own low end."""
-        low, width = self.low[lane] - unit * start, unit * count
-        small = width < _TOP
-        if small.any():
-            digit = self.digits[lane, self.used[lane]].astype(np.uint64)
-            low, width = np.where(small, (low << _DIGIT) | digit, low), np.where(small, width << _DIGIT, width)
-            self.used[lane] += small
-        self.low[lane], self.range[lane] = low, width
+        longest = max(map(len, blocks)) // 4 + 2
+        digits = np.zeros((len(blocks), longest), np.int64)
+        for row, block in zip(digits, blocks, strict=True):
+            row[: len(block) // 4] = np.frombuffer(block, "<u4")
+        # The encoder's first digit holds the top bits of a range, so later digits follow at an offset.
+        ahead = (digits[:, :-1] << _KEPT_BITS | digits[:, 1:] >> 2) & 0xFFFFFFFF
+        self.low = digits[:, 0] >> 2 << 32 | ahead[:, 0]
+        self.range = np.full(len(blocks), 1 << _WIDTH_BITS, np.int64)
+        self.digits = ahead.reshape(-1)
+        self.next = np.arange(len(blocks)) * (longest - 1) + 1
+
+    def narrow(self, unit: np.ndarray, start: np.ndarray, count: np.ndarray) -> None:
+        """Follow the encoder."""
+        active = len(unit)
+        low, width = self.low[:active] - unit * start, unit * count
+        small = width < 1 << _KEPT_BITS
+        shift = small * 32
+        self.low[:active] = low << shift | self.digits.take(self.next[:active], mode="clip") * small
+        self.range[:active] = width << shift
+        self.next[:active] += small
+
+
+class _Prediction:
+    """What last followed each context of one order, and how often in a row (0 to 3) that had been foreseen."""
+
+    def __init__(self, lanes: int) -> None:
+        self.seen = np.zeros(lanes * CONTEXTS, np.int32)
+        self.chance = np.full(lanes * 16, _PARTS * _FREE_PARTS // 8, np.int64)
+
+    def look_up(self, place: np.ndarray) -> None:
+        self.place, entry = place, self.seen.take(place, mode="clip")
+        self.guess, self.trust = entry >> 2, entry & 3
+
+    def parts(self, state: np.ndarray) -> np.ndarray:
+        """The share of probability that predictions in this state have earned."""
+        self.state, self.earned = state, self.chance.take(state, mode="clip")
+        return (self.earned >> 8) + 1
+
+    def learn(self, ids: np.ndarray, right: np.ndarray, used: np.ndarray) -> None:
+        self.chance[self.state] = self.earned + ((used * (_PARTS * _FREE_PARTS) - self.earned) >> 5)
+        self.seen[self.place] = (ids << 2) + np.minimum(self.trust + 1, 3) * right
 
 
 class _Model:
     """Context predictions of several blocks, each on its own, over shared order-0 frequencies."""
 
     def __init__(self, lanes: int, frequencies: np.ndarray) -> None:
-        self.count = frequencies.astype(np.uint64)
+        self.count = frequencies.astype(np.int64)
         self.start = np.cumsum(self.count) - self.count
         self.id_at = np.repeat(np.arange(IDS), frequencies)
-        self.sources = np.tile(np.array([2, 2, 8], np.uint64), (lanes * 16, 1))
-        self.next = np.zeros((2, lanes * CONTEXTS), np.int32)
-        self.trust = np.zeros((2, lanes * CONTEXTS), np.uint8)
-        self.last = np.zeros((2, lanes), np.int64)
-
-    def step(self, coder: _Encoder | _Decoder, lane: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-        """Code one id of each lane and learn from it."""
-        one, two = self.last[0, lane], self.last[1, lane]
-        base = lane * CONTEXTS
-        places = base + one % 1021, base + (one * 31 + two * 17) % 1019
-        guess = [self.next[order][place] for order, place in enumerate(places)]
-        trust = [self.trust[order][place] for order, place in enumerate(places)]
-        state = lane * 16 + np.minimum(trust[1], 3) * 4 + np.minimum(trust[0], 3)
-        shares = self.sources[state]
-        second, first = shares[:, 0], shares[:, 0] + shares[:, 1]
-        unit = coder.range[lane] // (first + shares[:, 2])
+        self.one, self.two = _Prediction(lanes), _Prediction(lanes)
+        self.contexts, self.states = np.arange(lanes) * CONTEXTS, np.arange(lanes) * 16
+        self.last = self.before = np.zeros(lanes, np.int64)
+
+    def step(self, coder: _Encoder | _Decoder, active: int, ids: np.ndarray | None) -> np.ndarray:
+        """Code one id of each of the first blocks and learn from it."""
+        one, two, last = self.one, self.two, self.last[:active]
+        one.look_up(self.contexts[:active] + (last & (CONTEXTS - 1)))
+        two.look_up(self.contexts[:active] + (last * 37 + self.before[:active] & (CONTEXTS - 1)))
+        state = self.states[:active] + two.trust * 4 + one.trust
+        second, first = two.parts(state), one.parts(state)
+        guessed = second + first
+        rest = _PARTS - guessed
+        unit = coder.range[:active] >> 24
         if ids is None:
-            value = coder.low[lane]
-            source = (value >= unit * second).astype(np.int64) + (value >= unit * first)
+            value = coder.low[:active].view(np.uint64) // unit.view(np.uint64)
+            value = value.view(np.int64)
+            by_two, by_any = value < second << 16, value < guessed << 16
+            new = self.id_at.take(((value - (guessed << 16)) / rest).astype(np.int64), mode="clip")
+            ids = np.where(by_any, np.where(by_two, two.guess, one.guess), new)
         else:
-            source = np.where(ids == guess[1], 0, np.where(ids == guess[0], 1, 2))
-        start = np.where(source == 0, 0, np.where(source == 1, second, first)).astype(np.uint64)
-        coder.narrow(lane, unit, start, shares[np.arange(len(lane)), source])
-        self.sources[state, source] += np.uint64(4)
-        if (shares > 2000).any():
-            full = state[(shares > 2000).any(axis=1)]
-            self.sources[full] = (self.sources[full] + np.uint64(1)) // np.uint64(2)
-        out = np.where(source == 0, guess[1], guess[0]).astype(np.int64)
-        new = np.flatnonzero(source == 2)
-        if len(new):
-            there = lane[new]
-            unit = coder.range[there] >> _DIGIT
-            if ids is None:
-                out[new] = self.id_at[np.minimum(coder.low[there] // unit, np.uint64(IDS - 1)).astype(np.int64)]
-            else:
-                out[new] = ids[new]
-            coder.narrow(there, unit, self.start[out[new]], self.count[out[new]])
-        for order, place in enumerate(places):
-            right = guess[order] == out
-            self.next[order][place] = np.where(right | (trust[order] > 1), guess[order], out)
-            self.trust[order][place] = np.where(right, np.minimum(trust[order], 249) + 1, trust[order] >> 1)
-        self.last[1, lane], self.last[0, lane] = one, out
-        return out
+            by_two = ids == two.guess
+            by_any = by_two | (ids == one.guess)
+        by_one = by_any ^ by_two
+        start = np.where(by_any, (second << 16) * by_one, (guessed << 16) + self.start.take(ids) * rest)
+        count = np.where(by_any, np.where(by_two, second, first) << 16, self.count.take(ids) * rest)
+        coder.narrow(unit, start, count)
+        one.learn(ids, ids == one.guess, by_one)
+        two.learn(ids, ids == two.guess, by_two)
+        self.before, self.last = last, ids
+        return ids
 
 
 def encode_ids(ids: np.ndarray) -> CodedIds:
@@ -161,15 +169,15 @@ def encode_ids(ids: np.ndarray) -> CodedIds:
     if not lanes:
         return CodedIds(b"", [])
     frequencies = order_zero(ids)
-    lengths = np.minimum(len(ids) - np.arange(lanes) * BLOCK_IDS, BLOCK_IDS)
-    table = np.zeros((lanes, BLOCK_IDS), np.int32)
+    last = len(ids) - (lanes - 1) * BLOCK_IDS
+    table = np.zeros((lanes, BLOCK_IDS), np.int64)
     table.reshape(-1)[: len(ids)] = ids
     by_step = np.ascontiguousarray(table.T)
-    coder, model = _Encoder(lanes, int(lengths.max())), _Model(lanes, frequencies)
-    every = np.arange(lanes)
-    for step in range(int(lengths.max())):
-        lane = every if step < lengths[-1] else every[:-1]
-        model.step(coder, lane, by_step[step, : len(lane)])
+    steps = BLOCK_IDS if lanes > 1 else last
+    coder, model = _Encoder(lanes, steps), _Model(lanes, frequencies)
+    for step in range(steps):
+        active = lanes if step < last else lanes - 1
+        model.step(coder, active, by_step[step, :active])
     blocks = [zlib.crc32(block).to_bytes(4, "little") + block for block in coder.finish()]
     return CodedIds(zlib.compress(frequencies.astype("<u4").tobytes(), 1), blocks)
 
@@ -182,11 +190,14 @@ def decode_ids(coded: CodedIds, lengths: list[int]) -> np.ndarray:
         if zlib.crc32(block[4:]) != int.from_bytes(block[:4], "little"):
             raise ValueError(f"block {number} is damaged")
     sizes = np.array(lengths)
-    out = np.zeros((sizes.max(), len(sizes)), np.int32)
+    longest_first = np.argsort(-sizes, kind="stable")
+    active = np.searchsorted(np.sort(sizes), np.arange(sizes.max()), side="right")
+    out = np.zeros((sizes.max(), len(sizes)), np.int64)
     frequencies = np.frombuffer(zlib.decompress(coded.frequencies), "<u4").astype(np.int64)
-    coder, model = _Decoder([block[4:] for block in coded.blocks]), _Model(len(sizes), frequencies)
-    every = np.arange(len(sizes))
-    for step in range(sizes.max()):
-        lane = every if step < sizes.min() else np.flatnonzero(sizes > step)
-        out[step, lane] = model.step(coder, lane, None)
-    return out.T[np.arange(sizes.max()) < sizes[:, None]]
+    coder = _Decoder([coded.blocks[number][4:] for number in longest_first])
+    model = _Model(len(sizes), frequencies)
+    for step, ended in enumerate(active):
+        out[step, : len(sizes) - ended] = model.step(coder, len(sizes) - int(ended), None)
+    table = np.empty((len(sizes), sizes.max()), np.int64)
+    table[longest_first] = out.T
+    return table[np.arange(sizes.max()) < sizes[:, None]]

@@ -11,12 +11,14 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from talentscope.llm.coder import BLOCK_IDS, CodedIds, decode_ids, encode_ids
 from talentscope.llm.ordering import in_blocks, key_ranges
@@ -24,33 +26,64 @@ from talentscope.llm.storage import checkpoint_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+_END = END_ID.to_bytes(2, "little")
 SEGMENT_IDS = 1024 * BLOCK_IDS
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 SEGMENTS = "shard int, segment int, doc_ids array<long>, n_tokens array<int>, frequencies binary, blocks array<binary>"
 
 #: All characters that the tokenizer takes for white space; it never joins what they separate.
-_WORD = re.compile("[^\t-\r \x85\xa0  -     　]+")
+_WORD = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+#: str.split takes these for white space too, the tokenizer does not.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Where the tokenizer cuts a lower-case word of Latin-1 characters: contractions, runs of letters, digits, runs of others.
+_LETTERS, _DIGITS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe"
+_PIECE = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}]+")
 
 
-class WordTokenizer:
-    """Encodes texts word by word and remembers the ids of words."""
+class _Pieces(dict):
+    """Ids of pieces of words, as bytes of little-endian unsigned 16-bit integers."""
 
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.model = tokenizer.model
+        spelling = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {code: spelling(chr(code))[0][0] for code in range(256) if _WORD.match(chr(code))}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array([token.id for token in self.model.tokenize(piece.translate(self.letters))], "<u2").tobytes()
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[piece] = ids
+        return ids
+
+
+class WordTokenizer(dict):
+    """Encodes texts word by word and remembers the ids of words, as bytes like those of pieces."""
 
+    def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.pieces = _Pieces(self.tokenizer)
+
+    def __missing__(self, word: str) -> bytes:
+        if max(word) > "\xff" or any(token in word for token in self.special):
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u2").tobytes()
+        else:
+            ids = b"".join(map(self.pieces.__getitem__, _PIECE.findall(word.lower())))
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a text with END_ID after them."""
+        words = _WORD.findall(text) if any(map(text.__contains__, _SEPARATORS)) else text.split()
+        return np.frombuffer(b"".join([*map(self.__getitem__, words), _END]), "<u2")
+
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text with END_ID after them."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words = [_WORD.findall(text) for text in texts]
-        new = list(set(chain.from_iterable(words)) - self.known.keys())
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, code.ids) for word, code in zip(new, coded, strict=True))
-        find = self.known.__getitem__
-        return [np.array([*chain.from_iterable(map(find, each)), END_ID], np.uint32) for each in words]
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, which share the words it knows."""
+    return WordTokenizer(path)
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
@@ -63,23 +96,21 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
     ranges = key_ranges(source, "doc_id")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(vocabulary)
+        tokenizer = word_tokenizer(vocabulary)
         shard, number, doc_ids, ids, size = -1, 0, [], [], 0
         for batch in batches:
             blocks = batch.column("block").to_pylist()
             names = batch.column("doc_id").to_pylist()
-            texts = batch.column("text")
-            for first in range(0, len(names), 500):
-                for i, coded in enumerate(tokenizer.encode(texts.slice(first, 500).to_pylist()), first):
-                    if doc_ids and (blocks[i] != shard or size + len(coded) > SEGMENT_IDS):
-                        yield segment(shard, number, doc_ids, ids)
-                        number, doc_ids, ids, size = number + 1, [], [], 0
-                    if blocks[i] != shard:
-                        shard, number = blocks[i], 0
-                    doc_ids.append(names[i])
-                    ids.append(coded)
-                    size += len(coded)
+            for block, name, text in zip(blocks, names, batch.column("text"), strict=True):
+                coded = tokenizer.encode(text.as_py())
+                if doc_ids and (block != shard or size + len(coded) > SEGMENT_IDS):
+                    yield segment(shard, number, doc_ids, ids)
+                    number, doc_ids, ids, size = number + 1, [], [], 0
+                if block != shard:
+                    shard, number = block, 0
+                doc_ids.append(name)
+                ids.append(coded)
+                size += len(coded)
         if doc_ids:
             yield segment(shard, number, doc_ids, ids)
 

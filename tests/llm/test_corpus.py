@@ -6,6 +6,7 @@ All texts below are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -126,6 +127,16 @@ def test_token_files_round_trip(docs, rows):
             assert (row.n_tokens, row.ids_crc32) == (1, zlib.crc32(b"\2\0\0\0"))
 
 
+def test_cached_words_have_the_tokenizers_ids():
+    """Made-up texts of odd characters: accents alone and composed, separators, contractions, special tokens."""
+    tokenizer = tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
+    parts = [chr(code) for code in range(1, 0x180)] + ["'LL", "'s", "\u0301", "\u3000", "\u4e2d", "<|endoftext|>", " ", "it", "RE"] * 9
+    draw = random.Random(5)
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
+        assert tokenizer.encode(text).tolist() == [*tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, tokens.END_ID]
+
+
 @pytest.mark.parametrize("n", [0, 1, coder.BLOCK_IDS, 3 * coder.BLOCK_IDS + 5])
 def test_coder_round_trip_and_damage(n):
     ids = np.random.default_rng(n).zipf(1.3, n) % coder.IDS
