@@ -11,7 +11,10 @@ Neighbouring windows mostly share their lead; such a run travels as one row with
   windows compared.
 
 Equal runs of one lot of texts are reduced to their first before the shuffle, so a passage
-that a third of all documents share sends one row per lot.
+that a third of all documents share sends one row per lot. Where such a passage begins or ends,
+each document has a different run under the same lead. A lot with many runs of one lead sends
+one of them there, to tell that all runs of this lead are contested. Single windows are reduced
+in the same way and meet by their own hash.
 """
 
 from __future__ import annotations
@@ -25,11 +28,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentscope.llm.hashing import BYTE_CODES, TextSlice, mixed, prefix_sums, run_hashes, text_slices, words_of
-from talentscope.llm.ordering import whole_groups
 
 NO_ID = 2**63 - 1
 LOT_RUNS = 200_000
-RUNS = "doc_id long, doc_key long, first int, windows int, lead long, segment long, left int, right int, repeated boolean"
+LOT_WINDOWS = 1_000_000
+#: A lead with more different runs in one lot is crowded.
+CROWD = 8
+RUNS = (
+    "doc_id long, doc_key long, first int, windows int, lead long, segment long, left int, right int, "
+    "repeated boolean, crowded boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -105,7 +113,8 @@ def runs_of(docs: DataFrame, kind: Windows) -> DataFrame:
     """All runs of windows of keyed documents (columns RUNS).
 
     They leave in lots of about LOT_RUNS; those that repeat an earlier run of their lot are
-    marked and need no partner.
+    marked and need no partner. Runs of a crowded lead are marked too, and only one of them
+    keeps the lead.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,13 +137,17 @@ def runs_of(docs: DataFrame, kind: Windows) -> DataFrame:
         # Settled runs need no hashes; under their document's key they travel together and take little room.
         lead = np.where(repeated, doc_key.view(np.uint64), lead)
         segment, left, right = (np.where(repeated, np.uint64(0), each) for each in (segment, left, right))
+        _, head, group, size = np.unique(lead, return_index=True, return_inverse=True, return_counts=True)
+        crowded = ~repeated & (size[group] > CROWD)
+        lead = np.where(crowded & (head[group] != np.arange(len(lead))), ~doc_key.view(np.uint64), lead)
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(doc_id), pa.array(doc_key), pa.array(first, pa.int32()), pa.array(count, pa.int32()),
                 pa.array(lead.view(np.int64)), pa.array(segment.view(np.int64)),
-                *(pa.array(side.astype(np.uint32).view(np.int32)) for side in (left, right)), pa.array(repeated),
+                *(pa.array(side.astype(np.uint32).view(np.int32)) for side in (left, right)),
+                pa.array(repeated), pa.array(crowded),
             ],
-            names=["doc_id", "doc_key", "first", "windows", "lead", "segment", "left", "right", "repeated"],
+            names=["doc_id", "doc_key", "first", "windows", "lead", "segment", "left", "right", "repeated", "crowded"],
         )
 
     return docs.mapInArrow(find, RUNS)
@@ -175,53 +188,66 @@ def compared_runs(runs: DataFrame, kind: Windows) -> DataFrame:
         .withColumn("repeated", F.col("repeated") | (place_of(kind) > earliest))
         .withColumn("contested", differs("left"))
         .withColumn("contested", F.col("contested") | differs("right"))
+        .withColumn("crowded", F.max("crowded").over(Window.partitionBy("lead")))
+        .withColumn("contested", F.col("contested") | F.col("crowded"))
     )
 
 
 def single_windows(docs: DataFrame, runs: DataFrame, kind: Windows) -> DataFrame:
-    """The windows of the given runs that have an earlier twin among them: doc_key, first, windows.
+    """The windows of the given runs that have an earlier twin among them: doc_key, first, windows."""
+    earliest = F.min(place_of(kind)).over(Window.partitionBy("value"))
+    return (
+        first_windows(docs, runs, kind)
+        .withColumn("repeated", F.col("repeated") | (place_of(kind) > earliest))
+        .where("repeated")
+        .select("doc_key", "first", "windows")
+    )
+
+
+def first_windows(docs: DataFrame, runs: DataFrame, kind: Windows) -> DataFrame:
+    """The windows of the given runs with their hash, `value`, in lots of about LOT_WINDOWS.
 
-    A run travels as one row with the hashes of its windows, to the task of its lead.
+    Those that repeat an earlier window of their lot are marked; neighbours among them share a
+    row, which has their document's key as value.
     """
-    wanted = runs.groupBy("doc_key").agg(F.collect_set(F.struct("first", "windows", "lead")).alias("runs"))
+    wanted = runs.groupBy("doc_key").agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = batch.column("runs")
+            found, size = [], 0
             for part in text_slices(batch.column("text")):
                 codes, bounds = kind.units(part)
-                chosen = spans.slice(part.first_row, len(part))
-                text, first, count = flat_spans(chosen)
+                text, first, count = flat_spans(spans.slice(part.first_row, len(part)))
                 start = np.repeat(bounds[text] + first, count) + counted(count)
                 values = run_hashes(prefix_sums(codes), start, start + kind.width)
-                row, ends = text + part.first_row, np.cumsum(count)
-                packed = [values[end - n : end].tobytes() for end, n in zip(ends, count, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(batch.column("doc_id").to_numpy()[row]), pa.array(batch.column("doc_key").to_numpy()[row]),
-                        pa.array(first, pa.int32()), chosen.flatten().field(2), pa.array(packed, pa.binary()),
-                    ],
-                    names=["doc_id", "doc_key", "first", "lead", "values"],
-                )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, ["lead"]):
-            packed = rows.column("values").to_pylist()
-            count = np.array([len(each) // 8 for each in packed])
-            doc_id, doc_key, first = (np.repeat(rows.column(name).to_numpy(), count) for name in ("doc_id", "doc_key", "first"))
-            first = first + counted(count)
-            again = np.flatnonzero(repeats_earlier(np.frombuffer(b"".join(packed), np.uint64), doc_id, doc_key, first, kind.within))
-            # Neighbouring windows leave as one span.
-            heads = np.flatnonzero(np.diff(again, prepend=-2) != 1)
-            heads = np.union1d(heads, np.flatnonzero(np.isin(again, np.cumsum(count))))
-            length = np.diff(np.append(heads, len(again)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_key[again[heads]]), pa.array(first[again[heads]], pa.int32()), pa.array(length, pa.int32())],
-                names=["doc_key", "first", "windows"],
-            )
-
-    found = docs.join(wanted, "doc_key").mapInArrow(hashes, "doc_id long, doc_key long, first int, lead long, values binary")
-    return found.repartition("lead").sortWithinPartitions("lead").mapInArrow(compare, "doc_key long, first int, windows int")
+                row, head = np.repeat(text + part.first_row, count), counted(count) == 0
+                found.append((row, np.repeat(first, count) + counted(count), head, values))
+                size += len(values)
+                if size > LOT_WINDOWS:
+                    yield lot(batch, found)
+                    found, size = [], 0
+            if found:
+                yield lot(batch, found)
+
+    def lot(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        row, first, head, value = (np.concatenate(column) for column in zip(*found, strict=True))
+        doc_id, doc_key = (batch.column(name).to_numpy()[row] for name in ("doc_id", "doc_key"))
+        repeated = repeats_earlier(value, doc_id, doc_key, first, kind.within)
+        head[1:] |= ~(repeated[1:] & repeated[:-1])
+        heads = np.flatnonzero(head)
+        length = np.diff(np.append(heads, len(head)))
+        value = np.where(repeated, doc_key.view(np.uint64), value)[heads]
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(value.view(np.int64)), pa.array(doc_id[heads]), pa.array(doc_key[heads]),
+                pa.array(first[heads], pa.int32()), pa.array(length, pa.int32()), pa.array(repeated[heads]),
+            ],
+            names=["value", "doc_id", "doc_key", "first", "windows", "repeated"],
+        )
+
+    schema = "value long, doc_id long, doc_key long, first int, windows int, repeated boolean"
+    return docs.join(wanted, "doc_key").mapInArrow(hashes, schema)
 
 
 def counted(lengths: np.ndarray) -> np.ndarray:

@@ -49,13 +49,13 @@ class SuffixLevels:
         kept = len(self.levels) - merged
         rows = runs_of(batch, BYTE_WINDOWS).withColumn("level", F.lit(kept))
         for number, (_, level) in enumerate(self.levels):
-            old = level.rows.where("not repeated").drop("contested")
+            old = level.rows.where("not repeated or crowded").drop("contested")
             rows = rows.unionByName(old.withColumn("level", F.lit(min(number, kept))))
         compared = compared_runs(rows, BYTE_WINDOWS)
         if not last:
             level = stored(compared.where((F.col("level") == kept) | F.col("repeated") | F.col("contested")))
             compared = level.rows
-        found = compared.where("repeated or contested").select("doc_key", "first", "windows", "lead", "repeated", "contested")
+        found = compared.where("repeated or contested").select("doc_key", "first", "windows", "repeated", "contested")
         found = stored(found).rows
         for _, old in self.levels[0 if last else kept :]:
             old.discard()

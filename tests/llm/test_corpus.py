@@ -14,7 +14,7 @@ import zlib
 import numpy as np
 import pytest
 
-from talentscope.llm import coder, decontamination, fingerprints, mixing, quality, similarity, substrings, suffixes, tokens, toxicity, webpages
+from talentscope.llm import coder, decontamination, fingerprints, mixing, quality, repeats, similarity, substrings, suffixes, tokens, toxicity, webpages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, block int, label string"
 
@@ -44,7 +44,7 @@ def digest(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
-def test_repeated_strings_match_brute_force(docs, rows):
+def without_repeated_strings(rows):
     seen, expected = set(), {}
     for doc_id, text in sorted({(r[0], r[1] or "") for r in rows if r[0] is not None}):
         data = text.encode()
@@ -54,13 +54,10 @@ def test_repeated_strings_match_brute_force(docs, rows):
                 gone[start : start + 100] = True
             seen.add(data[start : start + 100])
         expected[doc_id] = len(data), int(gone.sum()), digest(np.frombuffer(data, np.uint8)[~gone].tobytes())
-    for batches in (1, 4):
-        found = suffixes.remove_repeated_strings(docs, batches).where("doc_id is not null").collect()
-        assert len(found) == len(rows) - 1
-        assert {r.doc_id: (r.n_bytes, r.n_removed, digest(bytes(r.kept))) for r in found} == expected
+    return expected
 
 
-def test_repeated_windows_match_brute_force(docs, rows):
+def without_repeated_windows(rows):
     seen, expected = {}, {}
     for doc_id, text in sorted({(r[0], r[1] or "") for r in rows if r[0] is not None}):
         words = text.encode().split()
@@ -69,11 +66,42 @@ def test_repeated_windows_match_brute_force(docs, rows):
             gone[start : start + 50] |= seen.setdefault(tuple(words[start : start + 50]), doc_id) < doc_id
         kept = b" ".join(word for word, out in zip(words, gone, strict=True) if not out)
         expected[doc_id] = len(words), int(gone.sum()), digest(kept)
+    return expected
+
+
+def test_repeated_strings_match_brute_force(docs, rows):
+    expected = without_repeated_strings(rows)
+    for batches in (1, 4):
+        found = suffixes.remove_repeated_strings(docs, batches).where("doc_id is not null").collect()
+        assert len(found) == len(rows) - 1
+        assert {r.doc_id: (r.n_bytes, r.n_removed, digest(bytes(r.kept))) for r in found} == expected
+
+
+def test_repeated_windows_match_brute_force(docs, rows):
+    expected = without_repeated_windows(rows)
     found = substrings.window_removals(docs).where("doc_id is not null").collect()
     assert len(found) == len(rows) - 1
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == expected
 
 
+def test_passage_of_many_documents_is_no_single_group(spark):
+    """The runs across the passage's edges differ in each document but have the same few leads."""
+    passage = made_up_words(1, 70)
+    texts = [f"{made_up_words(100 + i, 45)} {passage} {made_up_words(900 + i, 45)}" for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    for kind in (substrings.WORD_WINDOWS, suffixes.BYTE_WINDOWS):
+        source = repeats.keyed(docs)
+        runs = repeats.runs_of(source, kind)
+        assert runs.groupBy("lead").count().agg({"count": "max"}).first()[0] <= 100
+        windows = repeats.first_windows(source, repeats.compared_runs(runs, kind).where("contested and not repeated"), kind)
+        assert windows.where("not repeated").groupBy("value").count().agg({"count": "max"}).first()[0] <= 8
+    found = substrings.window_removals(docs).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == without_repeated_windows(enumerate(texts))
+    for batches in (1, 4):
+        found = suffixes.remove_repeated_strings(docs, batches).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, digest(bytes(r.kept))) for r in found} == without_repeated_strings(enumerate(texts))
+
+
 def test_similar_documents_match_brute_force(docs, rows):
     sets = {}
     for doc_id, text, *_ in rows:
