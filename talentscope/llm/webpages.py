@@ -1,7 +1,9 @@
 """Main text of web pages by comparing pages of neighbouring addresses.
 
 Pages are sorted by host and URL path. Marked-up structure settles most lines: an article
-or main element is text, navigation, forms, adverts and the like are not. The lines that
+or main element is text, navigation, forms, adverts and the like are not. Two kinds of pages
+are wrapped as a whole in what else holds no text: those that stand in one form, and those
+whose article lies in an element named like a widget. The lines that
 the markup leaves open are aligned with those of the pages before and after by their longest
 common subsequence; what a page shares with its neighbour belongs to the site's template and
 is deleted.
@@ -27,11 +29,13 @@ CHROME = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog"
 #: Elements that don't begin a new line.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Words of a class, id or role that mark adverts, notices, menus and reader comments.
+#: Classes, ids and roles that mark adverts, notices, menus and reader comments. Only whole names
+#: count, with some usual beginnings and endings: "has-sidebar" describes a layout, not a sidebar.
 CHROME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead"
+    r"(?:^|\s)(?:(?:site|page|main|top|bottom|cookie|post|social)[_-])?(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead"
     r"|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar"
-    r"|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"|social|sponsored|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|banner|bar|box|buttons?|form|links?|list|menu|notice|posts?|section|slot))?(?:$|\s)",
     re.IGNORECASE,
 )
 _TOKEN = re.compile(
@@ -44,10 +48,14 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 
 @dataclass
 class PageLines:
-    """A page's lines in order; `settled` tells which stand in an article or main element."""
+    """A page's lines in order; `settled` tells which stand in an article or main element.
+
+    `buried` has the lines of the longest article or main element inside an element that seems to hold no text.
+    """
 
     text: list[str] = field(default_factory=list)
     settled: list[bool] = field(default_factory=list)
+    buried: list[str] = field(default_factory=list)
 
 
 def page_lines(source: str) -> PageLines:
@@ -55,17 +63,22 @@ def page_lines(source: str) -> PageLines:
 
     Each block element is a line, with character references decoded and white space made
     one space. Only if a page has an article or main element do lines count as settled.
+    Forms hold text if there is more of it in them than in the rest of the page.
     """
-    lines, parts = PageLines(), []
+    parts: list[str] = []
+    shown: list[tuple[str, bool, bool]] = []
+    buried: dict[int, list[str]] = {}
     stack: list[tuple[str, bool]] = []
-    chrome = article = 0
+    chrome = forms = article = articles = 0
+    around = 0, 0  # chrome and forms that the outermost open article stands in
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text and not chrome:
-            lines.text.append(text)
-            lines.settled.append(article > 0)
+            shown.append((text, article > 0, forms > 0))
+        if text and article and (chrome or forms) and (chrome, forms) == around:
+            buried.setdefault(articles, []).append(text)
 
     at = 0
     for token in _TOKEN.finditer(source):
@@ -87,20 +100,32 @@ def page_lines(source: str) -> PageLines:
             if hidden and name in INLINE:
                 end_line()
             stack.append((name, hidden))
-            chrome += hidden
+            if name == "form":
+                forms += 1
+            else:
+                chrome += hidden
+            if is_text and not article:
+                articles, around = articles + 1, (chrome, forms)
             article += is_text
         elif any(name == opened for opened, _ in stack):
             while True:
                 opened, hidden = stack.pop()
                 if hidden and opened in INLINE:
                     end_line()
-                chrome -= hidden
+                if opened == "form":
+                    forms -= 1
+                else:
+                    chrome -= hidden
                 article -= opened in ("article", "main")
                 if opened == name:
                     break
     parts.append(source[at:])
     end_line()
-    return lines
+    in_forms = sum(len(text) for text, _, in_form in shown if in_form)
+    whole = in_forms > sum(len(text) for text, _, in_form in shown if not in_form)
+    kept = [(text, settled) for text, settled, in_form in shown if whole or not in_form]
+    longest = max(buried.values(), key=lambda texts: sum(map(len, texts)), default=[])
+    return PageLines([text for text, _ in kept], [settled for _, settled in kept], longest)
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -122,11 +147,14 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(page: PageLines, neighbours: list[PageLines]) -> str:
-    """The settled lines, or, if a page has none, its open lines less those shared with a neighbour."""
+    """The settled lines, or, if a page has none, its open lines less those shared with a neighbour.
+
+    A buried article stands in for open lines if it is longer than what is left of them.
+    """
     if any(page.settled):
         return "\n".join(text for text, settled in zip(page.text, page.settled, strict=True) if settled)
     shared = set().union(*(common_lines(page.text, other.text) for other in neighbours if other.text != page.text))
-    return "\n".join(text for i, text in enumerate(page.text) if i not in shared)
+    return max("\n".join(text for i, text in enumerate(page.text) if i not in shared), "\n".join(page.buried), key=len)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

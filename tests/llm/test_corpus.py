@@ -203,6 +203,22 @@ def test_main_text_of_pages(spark):
     assert {r.page_id: r.text for r in found.collect()} == {1: "First & only text", 2: "Second text", 3: "Title\nOne two\nThree", 4: ""}
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div class='page has-sidebar'><article><p>The whole story</article></div>", "The whole story"),
+        ("<div class='page has-sidebar'><p>The whole story</p><div class='sidebar'>Links</div></div>", "The whole story"),
+        ("<form id=f><nav>Menu</nav><div><p>The whole story</p><button>Go</button></div></form>", "The whole story"),
+        ("<form><nav>Menu</nav><article>The whole story</article><p>Imprint</p></form>", "The whole story"),
+        ("<div class='widget'><article>The whole story<aside>Ad</aside></article></div><p>Imprint</p>", "The whole story"),
+        ("<article>The whole story<form>Search</form></article><div class='comments'><article>A long reply to it</article></div>", "The whole story"),
+        ("<p>The whole story</p><ol class='comment-list'><article>Nice</article></ol><form>Search</form>", "The whole story"),
+    ],
+)
+def test_wrapped_pages_keep_their_text(page, text):
+    assert webpages.main_text(webpages.page_lines(f"<body>{page}</body>"), []) == text
+
+
 def test_mixture_meets_targets(spark):
     rows = [(i, made_up_words(i, 20), "big" if i % 3 else "small") for i in range(600)] + [(None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
