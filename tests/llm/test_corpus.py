@@ -191,6 +191,18 @@ def test_benchmark_passages_survive_substitutions(spark):
     assert sorted(r.doc_id for r in decontamination.without_contaminated(docs, benchmark).collect()) == [0, 3, 4, 5]
 
 
+def test_short_and_unnamed_benchmark_items_are_found(spark):
+    item, other = made_up_words(5, 30), made_up_words(8, 12)
+    texts = [f"so Which river is longest? {item}", "which river is longest?", "which river is the longest?", f"x {other}", "", " ", None, "river"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, " Which river is longest?\n"), (None, item), (None, other), (2, ""), (3, " "), (4, None), (5, "is longest?")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contaminated_documents(docs, benchmark).collect()
+    expected = {(0, 1, 1, 4), (0, 5, 3, 2), (0, None, 5, 30), (1, 1, 0, 4), (1, 5, 2, 2), (3, None, 1, 12)}
+    assert len(found) == len(expected) and {(r.doc_id, r.item_id, r.first_word, r.equal_words) for r in found} == expected
+    assert sorted(r.doc_id for r in decontamination.without_contaminated(docs, benchmark).collect()) == [2, 4, 5, 6, 7]
+
+
 def test_main_text_of_pages(spark):
     menu = "<div>Home</div><div>All news</div>"
     pages = [
