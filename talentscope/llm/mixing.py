@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentscope.llm.storage import stored
+
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2
@@ -140,8 +142,12 @@ def mix_sources(docs: DataFrame, shards: int | None = None, seed: int = 11) -> D
     A document stands in the shard of the block where it starts. Without a number of shards
     there are as many as shuffle partitions.
     """
-    shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    plan = plan_mixture(docs, seed)
+    return mixed_rows(plan_mixture(docs, seed), shards, seed).select(*docs.columns)
+
+
+def mixed_rows(plan: DataFrame, shards: int | None = None, seed: int = 11) -> DataFrame:
+    """The mixed corpus of planned documents, with the plan's columns."""
+    shards = shards or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = plan.where("mix_copies > 0").withColumn("mix_copy", F.explode(F.sequence(F.lit(0), F.col("mix_copies") - 1)))
     place = F.col("mix_start") + F.col("mix_copy") * F.col("mix_source_size")
     return (
@@ -149,16 +155,23 @@ def mix_sources(docs: DataFrame, shards: int | None = None, seed: int = 11) -> D
         .join(shard_blocks(plan, shards, seed), ["mix_source", "mix_block"])
         .repartition(shards, "mix_shard")
         .sortWithinPartitions("mix_shard", F.xxhash64(F.lit(seed), "doc_id", "mix_copy"))
-        .select(*docs.columns)
+        .select(*plan.columns)
     )
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, size, source_size, target (its source's) and taken, the words that the mix holds of it."""
-    return plan_mixture(docs).select(
+    """Per document: doc_id, size, source_size, target (its source's) and taken, the words that the mix holds of it.
+
+    The mix is written and its words are counted. A document with words is known by its place in its source.
+    """
+    plan = plan_mixture(docs.select("doc_id", "text", "source"))
+    place = ["mix_source", "mix_start"]
+    words = F.regexp_count("text", F.lit(WORD)).cast("long")
+    held = stored(mixed_rows(plan)).rows.withColumn("words", words).where("words > 0").groupBy(*place).agg(F.sum("words").alias("held"))
+    return plan.join(held, place, "left").select(
         F.col("doc_id").cast("long"),
         F.col("mix_size").alias("size"),
         F.col("mix_source_size").alias("source_size"),
         F.col("mix_target").alias("target"),
-        (F.col("mix_size") * F.col("mix_copies")).alias("taken"),
+        F.when(F.col("mix_size") > 0, F.coalesce("held", F.lit(0))).otherwise(0).cast("long").alias("taken"),
     )

@@ -242,6 +242,17 @@ def test_mixture_meets_targets(spark):
     assert quotas.sum(axis=0).tolist() == [7, 30] and quotas.sum(axis=1).max() - quotas.sum(axis=1).min() <= 1
 
 
+def test_taken_words_are_those_of_the_mix(spark, monkeypatch):
+    rows = [(i, made_up_words(i, 20) if i % 4 else "", "big" if i % 3 else "small") for i in range(200)]
+    docs = spark.createDataFrame([*rows, rows[1]], "doc_id long, text string, source string")
+    planned = {(r.doc_id, r.mix_size * r.mix_copies) for r in mixing.plan_mixture(docs).collect()}
+    found = mixing.words_taken(docs).collect()
+    assert len(found) == 201 and {(r.doc_id, r.taken) for r in found} == planned
+    draw = mixing.shard_blocks
+    monkeypatch.setattr(mixing, "shard_blocks", lambda *args: draw(*args).where("mix_source != '=big'"))
+    assert {r.taken > 0 for r in mixing.words_taken(docs).collect() if r.doc_id % 3 and r.doc_id % 4} == {False}
+
+
 def test_classifiers_on_held_out_texts(spark):
     draw = random.Random(1)
     texts = [(i, made_up_words(i, 60), draw.random() < 0.2, draw.random() < 0.7) for i in range(1500)]
