@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentscope.llm import (
     decontamination,
+    filter_audit,
     fingerprints,
     mixing,
     quality,
@@ -70,3 +71,8 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources takes of each document."""
     return mixing.words_taken(table(spark, tables_dir, "documents"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes in every order of the chain, per language."""
+    return filter_audit.audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
