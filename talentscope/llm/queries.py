@@ -9,6 +9,8 @@ from talentscope.llm import (
     filter_audit,
     fingerprints,
     mixing,
+    personal_data,
+    personal_examples,
     quality,
     similarity,
     substrings,
@@ -76,3 +78,9 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each of five quality filters removes in every order of the chain, per language."""
     return filter_audit.audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in all documents, found by patterns and by a tagger of word shapes."""
+    examples = personal_examples.labelled_examples(spark)
+    return personal_data.personal_data_report(table(spark, tables_dir, "documents"), examples)
