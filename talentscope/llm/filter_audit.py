@@ -15,7 +15,7 @@ from math import factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FILTERS = "ABCDE"
@@ -67,10 +67,9 @@ def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
         judged.join(known, "doc_id", "left").fillna(0, ["good", "toxic"]).groupBy("doc_id", *alike).agg(F.count(F.lit(1)).alias("n"))
     )
     copies = per_id.groupBy(*alike).agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "n")).alias("first"))
-    earliest = copies.groupBy("digest").agg(F.min("first.doc_id").alias("earliest"))
-    is_first = F.col("first.doc_id").eqNullSafe(F.col("earliest"))
-    firsts = F.when(is_first, F.col("first.n")).otherwise(0)
-    rows = copies.join(earliest, "digest").select(
+    earliest = F.min(F.struct("first.doc_id")).over(Window.partitionBy("digest"))["doc_id"]
+    firsts = F.when(F.col("first.doc_id").eqNullSafe(F.col("earliest")), F.col("first.n")).otherwise(0)
+    rows = copies.withColumn("earliest", earliest).select(
         "part", "good", "toxic",
         F.explode(
             F.array(
