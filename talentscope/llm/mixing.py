@@ -1,19 +1,22 @@
 """Mixing sources to target weights.
 
-Every source is a permuted sequence of documents, cut into blocks of words. Its target says
-how many of its blocks the mix holds; a target above the source's size goes through the
-sequence again. A splitting tree deals these exact block quotas out among the output shards:
-at each node the left half draws its blocks from all sources at once, by the multivariate
-hypergeometric distribution, and the right half gets the rest. Shards then draw disjoint
-blocks in a permuted order and shuffle their documents locally.
+Every source is a permuted sequence of documents, cut into blocks. Its target says how many of
+its blocks the mix holds, and how often; the last block is taken in part. A splitting tree deals
+these exact block quotas out among the output shards: at each node the left half draws its
+blocks from all sources at once, by the multivariate hypergeometric distribution, and the right
+half gets the rest. Shards then draw disjoint blocks in a permuted order and shuffle their
+documents locally.
+
+All of this is decided on narrow rows, so each text goes through one shuffle only.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentscope.llm.storage import stored
@@ -21,9 +24,8 @@ from talentscope.llm.storage import stored
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2
-BLOCK_WORDS = 20_000
-#: Documents of one source that are put in order together.
-BUCKET_ROWS = 10_000
+#: A large source has about this many blocks for each shard.
+BLOCKS_PER_SHARD = 8
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -60,29 +62,50 @@ def split_quotas(blocks: np.ndarray, shards: int, seed: int) -> np.ndarray:
     return np.array(split(blocks, shards))
 
 
-def plan_mixture(docs: DataFrame, seed: int = 11) -> DataFrame:
-    """Add to each document what the mix takes of it.
+@dataclass(frozen=True)
+class MixturePlan:
+    """What a mix takes.
 
-    New columns: mix_size (words), mix_source_size, mix_target (words of its source in the
-    mix), mix_start (words of its source before it in the permuted sequence) and mix_copies,
-    from 0 to MOST_REPEATS. Sources in code point order, null last, weigh WEIGHTS in turn,
-    and share SHARE times all words. A document is taken where its middle lies within the
-    target. A null text has no words. Rows that repeat count separately.
+    sized: doc_id, mix_source, mix_order, mix_block and mix_size (words) of every document.
+    sources: mix_source, mix_source_size and mix_target, in words.
+    blocks: mix_source, mix_block, mix_shard, mix_rounds (how often all its documents are taken) and
+    mix_rest (words that are taken once more from its beginning, where not all are).
+    """
+
+    sized: DataFrame
+    sources: DataFrame
+    blocks: DataFrame
+
+
+def _places(shards: int, seed: int) -> dict[str, Column]:
+    """The source of a document, and its random place and block within it."""
+    order = F.xxhash64(F.lit(seed), F.col("row.doc_id"), F.col("row.text"))
+    return {
+        "mix_source": F.coalesce(F.concat(F.lit("="), F.col("row.source").cast("string")), F.lit("")),
+        "mix_order": order,
+        "mix_block": F.pmod(order, F.lit(BLOCKS_PER_SHARD * shards)).cast("int"),
+    }
+
+
+def _words() -> Column:
+    return F.coalesce(F.regexp_count("row.text", F.lit(WORD)), F.lit(0)).cast("long")
 
-    The driver holds one row per source.
+
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Documents as one column, so that none of theirs is taken for one of the plan's."""
+    return docs.select(F.struct("*").alias("row"))
+
+
+def plan_mixture(docs: DataFrame, shards: int, seed: int = 11) -> MixturePlan:
+    """Decide which blocks of each source the mix takes, how often, and in which shard they stand.
+
+    Sources in code point order, null last, weigh WEIGHTS in turn, and share SHARE times all words.
+    A null text has no words. Rows that repeat count separately. The driver holds one row per source.
     """
     spark = docs.sparkSession
-    buckets = -(-docs.count() // BUCKET_ROWS) or 1
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
-    sized = docs.withColumns(
-        {
-            "mix_size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-            "mix_order": order,
-            "mix_bucket": F.pmod(order, F.lit(buckets)),
-            "mix_source": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
-        }
-    )
-    filled = sized.groupBy("mix_source", "mix_bucket").agg(F.sum("mix_size").alias("words")).cache()
+    placed = _whole_rows(docs).withColumns(_places(shards, seed))
+    sized = stored(placed.select("row.doc_id", "mix_source", "mix_order", "mix_block", _words().alias("mix_size"))).rows
+    filled = stored(sized.groupBy("mix_source", "mix_block").agg(F.sum("mix_size").alias("words"))).rows
     totals = {row["mix_source"]: row["words"] for row in filled.groupBy("mix_source").agg(F.sum("words").alias("words")).collect()}
     names = sorted(totals, key=lambda name: (name == "", name))
     sizes = [totals[name] for name in names]
@@ -90,36 +113,27 @@ def plan_mixture(docs: DataFrame, seed: int = 11) -> DataFrame:
     sources = spark.createDataFrame(
         list(zip(names, sizes, wanted, strict=True)), "mix_source string, mix_source_size long, mix_target double"
     )
-    before = Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = filled.withColumn("words", F.coalesce(F.sum("words").over(before), F.lit(0)))
-    within = (
-        Window.partitionBy("mix_source", "mix_bucket").orderBy("mix_order").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    start = F.coalesce(F.sum("mix_size").over(within), F.lit(0))
+    before = Window.partitionBy("mix_source").orderBy("mix_block").rowsBetween(Window.unboundedPreceding, -1)
     rounds = F.when(F.col("mix_source_size") > 0, F.floor(F.col("mix_target") / F.col("mix_source_size"))).otherwise(0)
-    rest = F.col("mix_target") - F.col("mix_rounds") * F.col("mix_source_size")
-    return (
-        sized.withColumn("mix_start", start)
-        .join(offsets, ["mix_source", "mix_bucket"])
-        .join(F.broadcast(sources), "mix_source")
-        .withColumn("mix_start", F.col("mix_start") + F.col("words"))
+    rest = F.col("mix_target") - F.col("mix_rounds") * F.col("mix_source_size") - F.coalesce(F.sum("words").over(before), F.lit(0))
+    taken = (
+        filled.join(F.broadcast(sources), "mix_source")
         .withColumn("mix_rounds", rounds)
-        .withColumn(
-            "mix_copies", (F.col("mix_rounds") + (F.col("mix_start") + F.col("mix_size") / 2 < rest).cast("long")).cast("int")
-        )
-        .select(*docs.columns, "mix_source", "mix_size", "mix_source_size", "mix_target", "mix_start", "mix_copies")
+        .withColumn("mix_rest", F.greatest(F.lit(0.0), rest))
+        .withColumn("mix_rounds", F.col("mix_rounds") + (F.col("mix_rest") >= F.col("words")).cast("long"))
+        .withColumn("mix_rest", F.when(F.col("mix_rest") < F.col("words"), F.col("mix_rest")).otherwise(0.0))
+        .where("mix_rounds > 0 or mix_rest > 0")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("mix_source").orderBy("mix_block")).cast("long") - 1)
     )
+    quotas = {row["mix_source"]: row["count"] for row in taken.groupBy("mix_source").count().collect()}
+    dealt = taken.join(shards_of_blocks(docs, quotas, shards, seed), ["mix_source", "rank"])
+    return MixturePlan(sized, sources, stored(dealt.select("mix_source", "mix_block", "mix_shard", "mix_rounds", "mix_rest")).rows)
 
 
-def shard_blocks(plan: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Which shard gets each block of each source: mix_source, mix_block, mix_shard."""
-    spark = plan.sparkSession
-    words = plan.where("mix_copies > 0").groupBy("mix_source").agg(
-        F.max(F.col("mix_start") + (F.col("mix_copies") - 1) * F.col("mix_source_size")).alias("last")
-    )
-    last = {row["mix_source"]: row["last"] for row in words.collect()}
-    names = sorted(last)
-    blocks = np.array([last[name] // BLOCK_WORDS + 1 for name in names], np.int64)
+def shards_of_blocks(docs: DataFrame, quotas: dict[str, int], shards: int, seed: int) -> DataFrame:
+    """Which shard gets each of a source's taken blocks: mix_source, rank (of the block) and mix_shard."""
+    names = sorted(quotas)
+    blocks = np.array([quotas[name] for name in names], np.int64)
     ranks = np.cumsum(np.vstack([np.zeros_like(blocks), split_quotas(blocks, shards, seed)]), axis=0) if names else []
     rows = []
     for i, name in enumerate(names):
@@ -130,48 +144,70 @@ def shard_blocks(plan: DataFrame, shards: int, seed: int) -> DataFrame:
             for shard in range(shards)
             if ranks[shard + 1][i] > ranks[shard][i]
         ]
-    quotas = spark.createDataFrame(rows, "mix_source string, mix_shard int, first long, last long, n long, step long")
-    return quotas.withColumn("rank", F.explode(F.sequence("first", "last"))).select(
-        "mix_source", F.pmod(F.col("rank") * F.col("step"), F.col("n")).alias("mix_block"), "mix_shard"
+    drawn = docs.sparkSession.createDataFrame(rows, "mix_source string, mix_shard int, first long, last long, n long, step long")
+    return drawn.withColumn("draw", F.explode(F.sequence("first", "last"))).select(
+        "mix_source", F.pmod(F.col("draw") * F.col("step"), F.col("n")).alias("rank"), "mix_shard"
     )
 
 
+def shards_for(docs: DataFrame) -> int:
+    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def mix_sources(docs: DataFrame, shards: int | None = None, seed: int = 11) -> DataFrame:
     """The mixed corpus: documents' columns, repeated as the targets ask, one shard per partition.
 
-    A document stands in the shard of the block where it starts. Without a number of shards
-    there are as many as shuffle partitions.
+    A document's repeats stand in one shard. Without a number of shards there are as many as
+    shuffle partitions. Columns of docs keep their values whatever their names.
     """
-    return mixed_rows(plan_mixture(docs, seed), shards, seed).select(*docs.columns)
+    shards = shards or shards_for(docs)
+    return mixed_rows(docs, plan_mixture(docs, shards, seed), shards, seed).select("row.*")
+
 
+def mixed_rows(docs: DataFrame, plan: MixturePlan, shards: int, seed: int = 11) -> DataFrame:
+    """The mixed corpus of planned documents: row (the document), mix_source and mix_order.
 
-def mixed_rows(plan: DataFrame, shards: int | None = None, seed: int = 11) -> DataFrame:
-    """The mixed corpus of planned documents, with the plan's columns."""
-    shards = shards or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = plan.where("mix_copies > 0").withColumn("mix_copy", F.explode(F.sequence(F.lit(0), F.col("mix_copies") - 1)))
-    place = F.col("mix_start") + F.col("mix_copy") * F.col("mix_source_size")
+    A block's documents stand in a permuted order. Those whose middle lies within the block's rest
+    are taken once more than the others.
+    """
+    within = Window.partitionBy("mix_shard", "mix_source", "mix_block").orderBy("mix_order").rowsBetween(Window.unboundedPreceding, 0)
+    copies = F.col("mix_rounds") + ((F.col("mix_rest") > 0) & (F.sum("mix_size").over(within) - F.col("mix_size") / 2 < F.col("mix_rest"))).cast("long")
     return (
-        copies.withColumn("mix_block", F.floor(place / BLOCK_WORDS))
-        .join(shard_blocks(plan, shards, seed), ["mix_source", "mix_block"])
-        .repartition(shards, "mix_shard")
-        .sortWithinPartitions("mix_shard", F.xxhash64(F.lit(seed), "doc_id", "mix_copy"))
-        .select(*plan.columns)
+        _whole_rows(docs)
+        .withColumns(_places(shards, seed))
+        .join(plan.blocks, ["mix_source", "mix_block"])
+        .repartitionById(shards, "mix_shard")
+        .withColumn("mix_size", F.when(F.col("mix_rest") > 0, _words()).otherwise(0))
+        .withColumn("mix_copies", copies)
+        .where("mix_copies > 0")
+        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))))
+        .sortWithinPartitions("mix_shard", F.xxhash64("mix_order", "mix_copy"))
+        .select("row", "mix_source", "mix_order")
     )
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, size, source_size, target (its source's) and taken, the words that the mix holds of it.
 
-    The mix is written and its words are counted. A document with words is known by its place in its source.
+    The mix is written and its words are counted. Rows that repeat share what it holds of them.
     """
-    plan = plan_mixture(docs.select("doc_id", "text", "source"))
-    place = ["mix_source", "mix_start"]
-    words = F.regexp_count("text", F.lit(WORD)).cast("long")
-    held = stored(mixed_rows(plan)).rows.withColumn("words", words).where("words > 0").groupBy(*place).agg(F.sum("words").alias("held"))
-    return plan.join(held, place, "left").select(
-        F.col("doc_id").cast("long"),
-        F.col("mix_size").alias("size"),
-        F.col("mix_source_size").alias("source_size"),
-        F.col("mix_target").alias("target"),
-        F.when(F.col("mix_size") > 0, F.coalesce("held", F.lit(0))).otherwise(0).cast("long").alias("taken"),
+    docs, shards = docs.select("doc_id", "text", "source"), shards_for(docs)
+    plan = plan_mixture(docs, shards)
+    same = ["mix_source", "mix_order"]
+    held = stored(mixed_rows(docs, plan, shards)).rows
+    held = held.withColumn("words", _words()).where("words > 0").groupBy(*same).agg(F.count(F.lit(1)).alias("copies"), F.sum("words").alias("held"))
+    alike = Window.partitionBy(*same)
+    rows, number = F.count(F.lit(1)).over(alike), F.row_number().over(alike.orderBy("doc_id"))
+    share = F.floor(F.col("copies") / F.col("rows")) + (F.col("number") <= F.col("copies") % F.col("rows")).cast("long")
+    return (
+        plan.sized.withColumns({"rows": rows, "number": number})
+        .join(held, same, "left")
+        .join(F.broadcast(plan.sources), "mix_source")
+        .select(
+            F.col("doc_id").cast("long"),
+            F.col("mix_size").alias("size"),
+            F.col("mix_source_size").alias("source_size"),
+            F.col("mix_target").alias("target"),
+            F.coalesce(F.col("held") / F.col("copies") * share, F.lit(0)).cast("long").alias("taken"),
+        )
     )

@@ -13,6 +13,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from talentscope.llm import coder, decontamination, fingerprints, mixing, quality, repeats, similarity, substrings, suffixes, tokens, toxicity, webpages
 
@@ -243,16 +244,31 @@ def test_mixture_meets_targets(spark):
 
 
 def test_taken_words_are_those_of_the_mix(spark, monkeypatch):
-    rows = [(i, made_up_words(i, 20) if i % 4 else "", "big" if i % 3 else "small") for i in range(200)]
-    docs = spark.createDataFrame([*rows, rows[1]], "doc_id long, text string, source string")
-    planned = {(r.doc_id, r.mix_size * r.mix_copies) for r in mixing.plan_mixture(docs).collect()}
+    """Also with a repeated row and columns named like the plan's."""
+    rows = [(i, made_up_words(i, 20) if i % 4 else "", "big" if i % 3 else "small", i, "x") for i in range(200)]
+    docs = spark.createDataFrame([*rows, rows[1]], "doc_id long, text string, source string, mix_order long, row string")
+    held = dict.fromkeys(range(200), 0)
+    for row in mixing.mix_sources(docs).collect():
+        assert tuple(row) == rows[row.doc_id]
+        held[row.doc_id] += len(row.text.split())
     found = mixing.words_taken(docs).collect()
-    assert len(found) == 201 and {(r.doc_id, r.taken) for r in found} == planned
-    draw = mixing.shard_blocks
-    monkeypatch.setattr(mixing, "shard_blocks", lambda *args: draw(*args).where("mix_source != '=big'"))
+    assert len(found) == 201 and all(row.taken <= 2 * row.size for row in found)
+    taken = dict.fromkeys(range(200), 0)
+    for row in found:
+        taken[row.doc_id] += row.taken
+    assert taken == held and sum(held.values()) > 4000
+    mix = mixing.mixed_rows
+    monkeypatch.setattr(mixing, "mixed_rows", lambda *args: mix(*args).where("mix_source != '=big'"))
     assert {r.taken > 0 for r in mixing.words_taken(docs).collect() if r.doc_id % 3 and r.doc_id % 4} == {False}
 
 
+def test_each_shard_is_one_partition_with_its_share(spark):
+    rows = [(i, made_up_words(i, 20), "big" if i % 3 else "small") for i in range(3000)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), shards=4)
+    sizes = [row["count"] for row in mix.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.5 * min(sizes)
+
+
 def test_classifiers_on_held_out_texts(spark):
     draw = random.Random(1)
     texts = [(i, made_up_words(i, 60), draw.random() < 0.2, draw.random() < 0.7) for i in range(1500)]
