@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024
 IDS = 1 << 16
 CONTEXTS = 1 << 10
 #: Predictions and the order-0 model share 256 parts of IDS units each; every one keeps at least one part.
@@ -170,14 +170,14 @@ def encode_ids(ids: np.ndarray) -> CodedIds:
         return CodedIds(b"", [])
     frequencies = order_zero(ids)
     last = len(ids) - (lanes - 1) * BLOCK_IDS
-    table = np.zeros((lanes, BLOCK_IDS), np.int64)
+    table = np.zeros((lanes, BLOCK_IDS), np.uint16)
     table.reshape(-1)[: len(ids)] = ids
     by_step = np.ascontiguousarray(table.T)
     steps = BLOCK_IDS if lanes > 1 else last
     coder, model = _Encoder(lanes, steps), _Model(lanes, frequencies)
     for step in range(steps):
         active = lanes if step < last else lanes - 1
-        model.step(coder, active, by_step[step, :active])
+        model.step(coder, active, by_step[step, :active].astype(np.int64))
     blocks = [zlib.crc32(block).to_bytes(4, "little") + block for block in coder.finish()]
     return CodedIds(zlib.compress(frequencies.astype("<u4").tobytes(), 1), blocks)
 
@@ -192,12 +192,12 @@ def decode_ids(coded: CodedIds, lengths: list[int]) -> np.ndarray:
     sizes = np.array(lengths)
     longest_first = np.argsort(-sizes, kind="stable")
     active = np.searchsorted(np.sort(sizes), np.arange(sizes.max()), side="right")
-    out = np.zeros((sizes.max(), len(sizes)), np.int64)
+    out = np.zeros((sizes.max(), len(sizes)), np.uint16)
     frequencies = np.frombuffer(zlib.decompress(coded.frequencies), "<u4").astype(np.int64)
     coder = _Decoder([coded.blocks[number][4:] for number in longest_first])
     model = _Model(len(sizes), frequencies)
     for step, ended in enumerate(active):
         out[step, : len(sizes) - ended] = model.step(coder, len(sizes) - int(ended), None)
-    table = np.empty((len(sizes), sizes.max()), np.int64)
+    table = np.empty((len(sizes), sizes.max()), np.uint16)
     table[longest_first] = out.T
     return table[np.arange(sizes.max()) < sizes[:, None]]

@@ -34,7 +34,6 @@ from talentscope.llm.storage import stored
 SHINGLE_WORDS = 5
 #: Cells of the table that estimates how many documents hold a token; its size is fixed.
 CELLS = 1 << 22
-CHUNK = 1 << 14
 #: Below the first size, single tokens are indexed even if frequent; from the second on, combinations.
 SMALL, COMBINED = 22, 12
 BLOCK = 2000
@@ -86,41 +85,27 @@ def described_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, doc_key long, set_id long, size long, bitmap binary")
 
 
-def token_counts(docs: DataFrame) -> np.ndarray:
-    """Estimated number of occurrences over all documents, for each of CELLS groups of tokens."""
+def frequent_cells(docs: DataFrame) -> np.ndarray:
+    """Which of CELLS groups of tokens hold at least one token that many documents share.
+
+    These are the groups that occur far more often than the mean one. Only their numbers go to the
+    driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 token = shingle_hashes(words_of(part, lower=True), SHINGLE_WORDS)[1]
-                np.add.at(total, (token % np.uint64(CELLS)).astype(np.int64), 1)
-        yield chunks({i: total[i * CHUNK : (i + 1) * CHUNK] for i in range(CELLS // CHUNK)})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                total[i] = total.get(i, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
-        yield chunks(total)
-
-    def chunks(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-        counts = [part.clip(max=2**32 - 1).astype(np.uint32).tobytes() for part in parts.values()]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(parts), pa.int32()), pa.array(counts, pa.binary())], names=["chunk", "counts"]
-        )
-
-    schema = "chunk int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).toArrow()
-    table = np.zeros(CELLS, np.uint32)
-    for i, counts in zip(rows.column("chunk").to_pylist(), rows.column("counts").to_pylist(), strict=True):
-        table[i * CHUNK : (i + 1) * CHUNK] = np.frombuffer(counts, np.uint32)
-    return table
-
+                cell, n = np.unique((token % np.uint64(CELLS)).astype(np.int32), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["cell", "n"])
 
-def frequent_cells(counts: np.ndarray) -> np.ndarray:
-    """Cells well above the mean: they hold at least one token that many documents share."""
-    return counts > 64 + 3 * counts.mean()
+    counts = stored(docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")))
+    total = counts.rows.agg(F.sum("n")).first()[0] or 0
+    cells = counts.rows.where(F.col("n") > 64 + 3 * total / CELLS).select("cell").toArrow().column("cell").to_numpy()
+    counts.discard()
+    frequent = np.zeros(CELLS, bool)
+    frequent[cells] = True
+    return frequent
 
 
 def token_pairs(tokens: np.ndarray, level: int, classes: int) -> np.ndarray:
@@ -287,7 +272,7 @@ def with_tokens(docs: DataFrame) -> DataFrame:
 def grouped_sets(source: DataFrame) -> DataFrame:
     """doc_id, doc_key, size and component, a label that linked sets share, of every keyed document."""
     sets = stored(described_sets(source)).rows
-    lists = stored(sharing_lists(source, frequent_cells(token_counts(source)))).rows
+    lists = stored(sharing_lists(source, frequent_cells(source))).rows
     shapes = sets.where("size > 0").groupBy("set_id").agg(
         F.first("size").alias("size"), F.first("bitmap").alias("bitmap"), F.min("doc_key").alias("doc_key")
     )

@@ -27,8 +27,8 @@ from talentscope.llm.storage import checkpoint_folder
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 _END = END_ID.to_bytes(2, "little")
-SEGMENT_IDS = 1024 * BLOCK_IDS
-CACHED_WORDS = 1_000_000
+SEGMENT_IDS = 4096 * BLOCK_IDS
+CACHED_WORDS = 500_000
 SEGMENTS = "shard int, segment int, doc_ids array<long>, n_tokens array<int>, frequencies binary, blocks array<binary>"
 
 #: All characters that the tokenizer takes for white space; it never joins what they separate.
@@ -49,7 +49,7 @@ class _Pieces(dict):
         self.letters = {code: spelling(chr(code))[0][0] for code in range(256) if _WORD.match(chr(code))}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array([token.id for token in self.model.tokenize(piece.translate(self.letters))], "<u2").tobytes()
+        ids = b"".join([token.id.to_bytes(2, "little") for token in self.model.tokenize(piece.translate(self.letters))])
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[piece] = ids
@@ -65,7 +65,7 @@ class WordTokenizer(dict):
         self.pieces = _Pieces(self.tokenizer)
 
     def __missing__(self, word: str) -> bytes:
-        if max(word) > "\xff" or any(token in word for token in self.special):
+        if not word.isascii() and max(word) > "\xff" or "<" in word and any(token in word for token in self.special):
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u2").tobytes()
         else:
             ids = b"".join(map(self.pieces.__getitem__, _PIECE.findall(word.lower())))
@@ -130,7 +130,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
     )
     (
         in_blocks(source, "doc_id", ranges)
-        .repartition(max(1, len(ranges)), "block")
+        .repartitionById(max(1, len(ranges)), "block")
         .sortWithinPartitions("block", "block_key", "text")
         .mapInArrow(encode, SEGMENTS)
         .write.parquet(path)
