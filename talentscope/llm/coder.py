@@ -18,7 +18,7 @@ import numpy as np
 
 BLOCK_IDS = 1024
 IDS = 1 << 16
-CONTEXTS = 1 << 10
+CONTEXTS = 1 << 8
 #: Predictions and the order-0 model share 256 parts of IDS units each; every one keeps at least one part.
 _PARTS, _FREE_PARTS = 256, 253
 _WIDTH_BITS, _KEPT_BITS = 62, 30

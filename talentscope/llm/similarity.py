@@ -34,6 +34,7 @@ from talentscope.llm.storage import stored
 SHINGLE_WORDS = 5
 #: Cells of the table that estimates how many documents hold a token; its size is fixed.
 CELLS = 1 << 22
+CHUNK = 1 << 14
 #: Below the first size, single tokens are indexed even if frequent; from the second on, combinations.
 SMALL, COMBINED = 22, 12
 BLOCK = 2000
@@ -88,24 +89,37 @@ def described_sets(docs: DataFrame) -> DataFrame:
 def frequent_cells(docs: DataFrame) -> np.ndarray:
     """Which of CELLS groups of tokens hold at least one token that many documents share.
 
-    These are the groups that occur far more often than the mean one. Only their numbers go to the
-    driver.
+    These are the groups that occur far more often than the mean one. Each task counts in one table
+    of fixed size and sends its filled chunks in as few bytes a cell as they need.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.uint32)
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 token = shingle_hashes(words_of(part, lower=True), SHINGLE_WORDS)[1]
-                cell, n = np.unique((token % np.uint64(CELLS)).astype(np.int32), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["cell", "n"])
-
-    counts = stored(docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")))
-    total = counts.rows.agg(F.sum("n")).first()[0] or 0
-    cells = counts.rows.where(F.col("n") > 64 + 3 * total / CELLS).select("cell").toArrow().column("cell").to_numpy()
-    counts.discard()
-    frequent = np.zeros(CELLS, bool)
-    frequent[cells] = True
-    return frequent
+                np.add.at(total, (token % np.uint64(CELLS)).astype(np.int64), np.uint32(1))
+        for number, counts in enumerate(total.reshape(-1, CHUNK)):
+            if most := int(counts.max()):
+                yield chunk(number, counts.astype(np.min_scalar_type(most)))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                total[number] = total.get(number, 0) + np.frombuffer(counts, f"<u{len(counts) // CHUNK}").astype(np.int64)
+        for number, counts in total.items():
+            yield chunk(number, counts)
+
+    def chunk(number: int, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([counts.tobytes()], pa.binary())], names=["chunk", "counts"])
+
+    schema = "chunk int, counts binary"
+    rows = docs.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).toArrow()
+    table = np.zeros((CELLS // CHUNK, CHUNK), np.int64)
+    for number, counts in zip(rows.column("chunk").to_pylist(), rows.column("counts").to_pylist(), strict=True):
+        table[number] = np.frombuffer(counts, np.int64)
+    return table.ravel() > 64 + 3 * table.mean()
 
 
 def token_pairs(tokens: np.ndarray, level: int, classes: int) -> np.ndarray:

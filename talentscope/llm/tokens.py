@@ -28,7 +28,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 _END = END_ID.to_bytes(2, "little")
 SEGMENT_IDS = 4096 * BLOCK_IDS
-CACHED_WORDS = 500_000
+#: Words that a tokenizer remembers: the first ones it meets, which are the frequent ones.
+CACHED_WORDS = 300_000
 SEGMENTS = "shard int, segment int, doc_ids array<long>, n_tokens array<int>, frequencies binary, blocks array<binary>"
 
 #: All characters that the tokenizer takes for white space; it never joins what they separate.
@@ -50,9 +51,8 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = b"".join([token.id.to_bytes(2, "little") for token in self.model.tokenize(piece.translate(self.letters))])
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[piece] = ids
+        if len(self) < CACHED_WORDS:
+            self[piece] = ids
         return ids
 
 
@@ -67,11 +67,12 @@ class WordTokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         if not word.isascii() and max(word) > "\xff" or "<" in word and any(token in word for token in self.special):
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u2").tobytes()
+        elif (lower := word.lower()).isalpha():
+            ids = self.pieces[lower]
         else:
-            ids = b"".join(map(self.pieces.__getitem__, _PIECE.findall(word.lower())))
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids
+            ids = b"".join(map(self.pieces.__getitem__, _PIECE.findall(lower)))
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
