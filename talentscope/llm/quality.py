@@ -78,12 +78,11 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(values, -500, 500)))
 
 
-def fit(texts: pa.Array, good: np.ndarray, poor_share: float) -> QualityModel:
-    """Learn weights from PAIRS preference pairs by Newton's method, then cut at the poor share's quantile.
+def fit(measures: np.ndarray, good: np.ndarray, poor_share: float) -> QualityModel:
+    """Learn weights of text measures from PAIRS preference pairs by Newton's method, then cut at the poor share's quantile.
 
     Without both kinds of text nothing can be ranked: every text then scores 0.5.
     """
-    measures = text_measures(texts)
     centre, scale = (measures.mean(axis=0), measures.std(axis=0) + 1e-6) if len(measures) else (0.0, 1.0)
     measures = (measures - centre) / scale
     weights = np.zeros(measures.shape[1])
@@ -106,11 +105,21 @@ def fit(texts: pa.Array, good: np.ndarray, poor_share: float) -> QualityModel:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
-    """Fit on a sample of at most per_class good and per_class poor labelled documents."""
+    """Fit on a sample of at most per_class good and per_class poor labelled documents.
+
+    Texts are measured where they are; only their measures go to the driver.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            measures = pa.array(list(text_measures(batch.column("text"))), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([measures, batch.column("label")], names=["measures", "label"])
+
     counts = {row["quality"]: row["count"] for row in labels.where("quality in (0, 1)").groupBy("quality").count().collect()}
-    sample = labelled_sample(docs, labels, "quality", per_class).toArrow()
+    sample = labelled_sample(docs, labels, "quality", per_class).mapInArrow(measure, "measures array<double>, label int").toArrow()
     good = sample.column("label").to_numpy().astype(bool)
-    return fit(sample.column("text"), good, counts.get(0, 0) / max(1, sum(counts.values())))
+    measures = sample.column("measures").combine_chunks().flatten().to_numpy().reshape(len(good), -1) if len(good) else text_measures(pa.array([], pa.string()))
+    return fit(measures, good, counts.get(0, 0) / max(1, sum(counts.values())))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:

@@ -100,26 +100,32 @@ def frequent_cells(docs: DataFrame) -> np.ndarray:
                 token = shingle_hashes(words_of(part, lower=True), SHINGLE_WORDS)[1]
                 np.add.at(total, (token % np.uint64(CELLS)).astype(np.int64), np.uint32(1))
         for number, counts in enumerate(total.reshape(-1, CHUNK)):
-            if most := int(counts.max()):
-                yield chunk(number, counts.astype(np.min_scalar_type(most)))
+            if counts.any():
+                yield chunk(number, counts)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                total[number] = total.get(number, 0) + np.frombuffer(counts, f"<u{len(counts) // CHUNK}").astype(np.int64)
+                total[number] = total.get(number, 0) + unpacked(counts)
         for number, counts in total.items():
             yield chunk(number, counts)
 
     def chunk(number: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([counts.tobytes()], pa.binary())], names=["chunk", "counts"])
+        data = counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+        return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([data], pa.binary())], names=["chunk", "counts"])
+
+    def unpacked(data: bytes) -> np.ndarray:
+        return np.frombuffer(data, f"<u{len(data) // CHUNK}").astype(np.int64)
 
     schema = "chunk int, counts binary"
     rows = docs.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).toArrow()
-    table = np.zeros((CELLS // CHUNK, CHUNK), np.int64)
-    for number, counts in zip(rows.column("chunk").to_pylist(), rows.column("counts").to_pylist(), strict=True):
-        table[number] = np.frombuffer(counts, np.int64)
-    return table.ravel() > 64 + 3 * table.mean()
+    chunks = dict(zip(rows.column("chunk").to_pylist(), rows.column("counts").to_pylist(), strict=True))
+    mean = sum(int(unpacked(data).sum()) for data in chunks.values()) / CELLS
+    frequent = np.zeros((CELLS // CHUNK, CHUNK), bool)
+    for number, data in chunks.items():
+        frequent[number] = unpacked(data) > 64 + 3 * mean
+    return frequent.ravel()
 
 
 def token_pairs(tokens: np.ndarray, level: int, classes: int) -> np.ndarray:
