@@ -52,6 +52,11 @@ def _score_allowed():
     return F.col("attribute_value").isNull() | in_score_range("attribute_value")
 
 
+def allowed_ratings(ratings: DataFrame) -> DataFrame:
+    """Normalised ratings without impossible scores."""
+    return normalise_ratings(ratings).filter(_score_allowed())
+
+
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """One current score per (analysis_id, attribute_id).
 
@@ -59,8 +64,7 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     (NULL scores are kept), and the latest ``submitted_at`` wins with ties going to
     the larger score.
     """
-    allowed = normalise_ratings(ratings).filter(_score_allowed())
-    best = allowed.groupBy(*SCORE_KEY).agg(
+    best = allowed_ratings(ratings).groupBy(*SCORE_KEY).agg(
         F.max(F.struct(*[F.col(c) for c in RATING_PRECEDENCE])).alias("best")
     )
     return best.select(
