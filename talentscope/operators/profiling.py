@@ -1,17 +1,18 @@
 """Table profiling: shape, column types, missing values, quantiles, first and last rows.
 
-All per-column statistics are computed for every column in one pass: the columns are
-unpivoted into ``(column_name, value)`` rows and aggregated by column name, so the
-job count does not grow with the number of columns.
+Every statistic is computed for all columns together, so the job count does not grow
+with the number of columns.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talentscope.operators.ranking import running_totals
+from talentscope.operators.selection import values_at_ranks
 
 QUANTILE_PROBS = (0.0, 0.05, 0.5, 0.95, 0.99, 1.0)
 QUANTILE_NAMES = ("q00", "q05", "q50", "q95", "q99", "q100")
@@ -67,66 +68,28 @@ def _empty_quantile_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     return spark.createDataFrame([(c,) for c in columns], "column_name string")
 
 
-def exact_quantiles(
-    df: DataFrame, columns: list[str] | None = None, probs=QUANTILE_PROBS, n_rows: int | None = None
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, columns: list[str] | None = None, probs=QUANTILE_PROBS) -> DataFrame:
     """Linearly interpolated quantiles of every numeric column, one row per column.
 
     With the ``n`` values sorted as ``x0..x(n-1)`` and ``h = p (n - 1)``, the result
-    is ``x[floor h] + (h - floor h) (x[ceil h] - x[floor h])``. The order statistics
-    are found without sorting a column in one task: distinct values are counted
-    (partially aggregated), their cumulative counts come from ``running_totals``,
-    and each wanted rank is matched to the value whose count range covers it.
-    ``n_rows`` (the input row count, counted when omitted) sizes the work split.
+    is ``x[floor h] + (h - floor h) (x[ceil h] - x[floor h])``; NULL without values.
+    The values at those ranks are found without sorting or shuffling the column.
     """
     columns = columns or numeric_columns(df)
-    if n_rows is None:
-        n_rows = df.count()
-    counts = long_numeric_values(df, columns).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    cum = running_totals(
-        counts,
-        ["column_name"],
-        ["value"],
-        {"before": F.col("cnt")},
-        coarse_key="value",
-        n_rows=n_rows * len(columns),
-        inclusive=False,
-    )
-    # One row per column, so broadcasting it is bounded by the column count.
-    sizes = counts.groupBy("column_name").agg(F.sum("cnt").alias("n"))
-    prob_array = F.array(*[F.lit(float(p)) for p in probs])
-    # Each distinct value covers ranks [before, before + cnt); the wanted ranks of
-    # probability i are floor(h_i) and ceil(h_i).
-    ranked = cum.join(F.broadcast(sizes), "column_name").select(
-        "column_name",
-        "n",
-        "value",
-        "before",
-        "cnt",
-        F.posexplode(prob_array).alias("i", "p"),
-    )
-    h = F.col("p") * (F.col("n") - 1)
-    lo, hi = F.floor(h), F.ceil(h)
-
-    def covers(rank: Column) -> Column:
-        return (rank >= F.col("before")) & (rank < F.col("before") + F.col("cnt"))
-
-    per_prob = (
-        ranked.where(covers(lo) | covers(hi))
-        .groupBy("column_name", "i", "p", "n")
-        .agg(
-            F.max(F.when(covers(lo), F.col("value"))).alias("x_lo"),
-            F.max(F.when(covers(hi), F.col("value"))).alias("x_hi"),
-        )
-        .withColumn("q", F.col("x_lo") + (h - F.floor(h)) * (F.col("x_hi") - F.col("x_lo")))
-    )
-    wide = per_prob.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(name) for i, name in enumerate(QUANTILE_NAMES)]
-    )
-    result = _empty_quantile_rows(df, columns).join(wide, "column_name", "left")
-    return result.select("column_name", *QUANTILE_NAMES)
+
+    def wanted(n: int) -> set[int]:
+        return {rank for p in probs for rank in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
+
+    def quantile(values: dict[int, float], n: int, p: float) -> float | None:
+        if not n:
+            return None
+        h = p * (n - 1)
+        low, high = values[math.floor(h)], values[math.ceil(h)]
+        return low if low == high else low + (h - math.floor(h)) * (high - low)
+
+    found = values_at_ranks(df, columns, wanted)
+    rows = [(name, *[quantile(*found[name], p) for p in probs]) for name in columns]
+    return df.sparkSession.createDataFrame(rows, ", ".join(["column_name string", *[f"{name} double" for name in QUANTILE_NAMES]]))
 
 
 def approx_quantiles(

@@ -1,11 +1,8 @@
 """Pearson correlation over pairwise-complete rows, for many column pairs at once.
 
-Each row contributes, for every wanted column pair where both cells are set, one
-small record of centred values. Those records go straight into a partially
-aggregated ``groupBy(pair)`` that sums moments, so the number of aggregate
-expressions stays fixed however many pairs there are (one giant aggregate with an
-expression per pair defeats code generation), and the shuffle carries one partial
-row per pair and task.
+Each task multiplies its rows' matrix of values, and the mask of the cells that are set,
+into sums for every wanted column pair. It sends one record per pair, whatever its number
+of rows, and Spark adds those records up.
 
 Values are centred on their column mean (one number per column) before the sums,
 which keeps ``sum(xy) - sum(x) sum(y) / n`` free of cancellation. A side that is
@@ -15,46 +12,57 @@ than a division error.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentscope.operators.transforms import column_means, q
 
+SUMS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+LEAST, MOST = ["min_x", "min_y"], ["max_x", "max_y"]
+
 
 def _pair_moments(df: DataFrame, values: list[Column], upper_triangle: bool) -> DataFrame:
     """(i, j, n, sx, sy, sxx, syy, sxy, min/max of both) per pair of value indices.
 
     With ``upper_triangle`` the pairs are all ``i <= j``; otherwise each of the first
-    ``len(values) - 1`` values is paired with the last one.
+    ``len(values) - 1`` values is paired with the last one. NULL and NaN cells are left
+    out, and so are pairs without a complete row.
     """
-    last = len(values) - 1
-    cells = df.select(F.array(*[v.cast("double") for v in values]).alias("cells"))
-    if upper_triangle:
-        firsts = cells.select("cells", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("i"))
-        pairs = firsts.select("cells", "i", F.explode(F.sequence(F.col("i"), F.lit(last))).alias("j"))
-    else:
-        pairs = cells.select(
-            "cells", F.explode(F.sequence(F.lit(0), F.lit(last - 1))).alias("i"), F.lit(last).alias("j")
-        )
-    long = pairs.select(
-        "i",
-        "j",
-        F.element_at("cells", F.col("i") + 1).alias("x"),
-        F.element_at("cells", F.col("j") + 1).alias("y"),
-    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    x, y = F.col("x"), F.col("y")
-    return long.groupBy("i", "j").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(y * y).alias("syy"),
-        F.sum(x * y).alias("sxy"),
-        F.min(x).alias("min_x"),
-        F.max(x).alias("max_x"),
-        F.min(y).alias("min_y"),
-        F.max(y).alias("max_y"),
-    )
+    width = len(values)
+    names = ["i", "j", *SUMS, *LEAST, *MOST]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Entry (i, j) of each matrix is about column i, over the rows where column j is set too.
+        n, total, squares, products = np.zeros((4, width, width))
+        least, most = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+        for batch in batches:
+            cells = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            known = ~np.isnan(cells)
+            mask, filled = known.astype(float), np.where(known, cells, 0.0)
+            n += mask.T @ mask
+            total += filled.T @ mask
+            squares += (filled * filled).T @ mask
+            products += filled.T @ filled
+            low, high = np.where(known, cells, np.inf), np.where(known, cells, -np.inf)
+            for j in range(width):
+                least[:, j] = np.minimum(least[:, j], low[known[:, j]].min(axis=0, initial=np.inf))
+                most[:, j] = np.maximum(most[:, j], high[known[:, j]].max(axis=0, initial=-np.inf))
+        i, j = np.triu_indices(width) if upper_triangle else (np.arange(width - 1), np.full(width - 1, width - 1))
+        i, j = i[n[i, j] > 0], j[n[i, j] > 0]
+        sums = [n[i, j].astype(np.int64), total[i, j], total[j, i], squares[i, j], squares[j, i], products[i, j]]
+        ends = [least[i, j], least[j, i], most[i, j], most[j, i]]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in (i, j, *sums, *ends)], names=names)
+
+    cells = df.select(*[value.cast("double").alias(f"v{place}") for place, value in enumerate(values)])
+    schema = ", ".join(f"{name} {'long' if name in ('i', 'j', 'n') else 'double'}" for name in names)
+    merged = [F.sum(name).alias(name) for name in SUMS]
+    merged += [F.min(name).alias(name) for name in LEAST] + [F.max(name).alias(name) for name in MOST]
+    found = cells.mapInArrow(add_up, schema).groupBy("i", "j").agg(*merged)
+    return found.withColumns({"i": F.col("i").cast("int"), "j": F.col("j").cast("int")})
 
 
 def _pearson_from_moments() -> Column:

@@ -45,8 +45,8 @@ def approx_column_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per ratings column: type, shape, missing count and quantiles.
 
-    Missing counts and the row count come from one aggregate over all columns, and
-    the quantiles of all numeric columns from one unpivoted job.
+    Missing counts and the row count come from one aggregate over all columns; the
+    quantiles of all numeric columns are selected together.
     """
     df = _ratings(spark, tables_dir)
     # One aggregate row: the row count and one missing count per column.
@@ -59,7 +59,7 @@ def profile_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(i + 1, f.name, f.dataType.simpleString(), counts[f.name]) for i, f in enumerate(df.schema.fields)],
         "ordinal int, column_name string, data_type string, n_missing long",
     )
-    quantiles = profiling.exact_quantiles(df, n_rows=n_rows)
+    quantiles = profiling.exact_quantiles(df)
     return per_column.join(quantiles, "column_name", "left").select(
         "ordinal",
         "column_name",
