@@ -3,9 +3,9 @@
 When new ratings and verdicts arrive, only players they touch can change: players
 of the new ratings, players of the new verdicts, and players of older ratings that
 a new rating corrects (same analysis and attribute). Those players' rows are
-recomputed from every rating and verdict that concerns them and merged into the
-table: the new version holds the untouched players' rows unchanged plus the
-recomputed rows, and becomes current only once fully written.
+recomputed from every rating and verdict that concerns them. The table is stored in
+buckets by player, and only buckets with touched players are written again; they become
+current together, once fully written.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentscope.operators import cleaning, features
+from talentscope.operators.transforms import q
 from talentscope.sources import tables
-from talentscope.sources.store import Store
+from talentscope.sources.store import Store, bucket_of
 
 # The refresh demonstrated on the given tables: everything before this instant
 # forms the initial table, everything from it on arrives as new rows.
@@ -61,10 +62,19 @@ def refresh(
     ratings = all_ratings.join(keys, cleaning.SCORE_KEY, "left_semi")
     verdicts = all_verdicts.join(players, "player_id", "left_semi")
     fresh = build(ratings, verdicts).join(players, "player_id", "left_semi")
-    kept = store.read_table(table).join(players, "player_id", "left_anti")
-    merged = kept.unionByName(fresh, allowMissingColumns=True)
-    attrs = features.attribute_columns(merged)
-    return store.write_table(merged.select(*features.WIDE_KEYS, *[F.col(f"`{a}`") for a in attrs]), table)
+    touched = {row.bucket for row in players.select(bucket_of(F.col("player_id")).alias("bucket")).distinct().collect()}
+    kept = store.read_buckets(table, touched).join(players, "player_id", "left_anti")
+    store.write_buckets(_ordered(kept.unionByName(fresh, allowMissingColumns=True)), table, "player_id", touched)
+    return read_feature_table(store, table)
+
+
+def _ordered(wide: DataFrame) -> DataFrame:
+    return wide.select(*features.WIDE_KEYS, *[q(a) for a in features.attribute_columns(wide)])
+
+
+def read_feature_table(store: Store, table: str = TABLE) -> DataFrame:
+    """The current rows of a refreshed table, attributes in ascending id."""
+    return _ordered(store.read_buckets(table))
 
 
 def incremental_feature_refresh(
@@ -75,9 +85,8 @@ def incremental_feature_refresh(
     ratings = tables.ratings(spark, tables_dir)
     verdicts = tables.verdicts(spark, tables_dir)
     limit = F.lit(cutoff)
-    store.write_table(
-        build(ratings.where(F.col("submitted_at") < limit), verdicts.where(F.col("decided_at") < limit)), TABLE
-    )
+    earlier = build(ratings.where(F.col("submitted_at") < limit), verdicts.where(F.col("decided_at") < limit))
+    store.write_buckets(earlier, TABLE, "player_id")
     return refresh(
         store,
         ratings,

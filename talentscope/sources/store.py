@@ -16,14 +16,21 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import re
+import uuid
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STORE_CONF = "spark.talentscope.store"
 
+# Buckets of a table that is refreshed in part. Changing the number needs a rewrite of such tables.
+BUCKETS = 256
+BUCKET = "_bucket"
+NO_BUCKET = -1
+
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -39,6 +46,11 @@ def _namespace_for(source: str) -> str:
     return f"{base}-{digest}"
 
 
+def bucket_of(key: Column) -> Column:
+    """The bucket that rows with this key are stored in."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
 class Store:
     """A folder of versioned tables and models for one input dataset."""
 
@@ -102,6 +114,35 @@ class Store:
         entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
         return self.spark.read.parquet(path)
 
+    # ---- tables in buckets ----------------------------------------------------------
+
+    def bucket_paths(self, name: str) -> dict[int, str]:
+        """Folder of each bucket of ``name`` that holds rows; NO_BUCKET's holds only the columns."""
+        return {row.bucket: row.path for row in self.read_table(f"{name}_buckets").collect()}
+
+    def read_buckets(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of ``name``, or of some of its buckets only; columns that a bucket lacks are NULL."""
+        paths = self.bucket_paths(name)
+        wanted = [path for bucket, path in paths.items() if buckets is None or bucket in buckets or bucket == NO_BUCKET]
+        return self.spark.read.option("mergeSchema", True).parquet(*wanted)
+
+    def write_buckets(self, df: DataFrame, name: str, key: str, replaced: Collection[int] | None = None) -> DataFrame:
+        """Write ``df`` into buckets by ``key`` (see ``bucket_of``) and return the whole table read back.
+
+        With ``replaced``, ``df`` holds all rows of those buckets only; the files of every other
+        bucket stay as they are. The new list of folders becomes current once all are written.
+        """
+        path = f"{self._table_root(name)}/{uuid.uuid4().hex}"
+        df.limit(0).write.parquet(f"{path}/columns")
+        placed = df.withColumn(BUCKET, bucket_of(F.col(key)))
+        placed.repartition(BUCKETS, BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/rows")
+        kept = {} if replaced is None else {b: p for b, p in self.bucket_paths(name).items() if b not in replaced}
+        rows = self.spark.read.schema(T.StructType([T.StructField(BUCKET, T.IntegerType())])).parquet(f"{path}/rows")
+        written = {row[BUCKET]: f"{path}/rows/{BUCKET}={row[BUCKET]}" for row in rows.distinct().collect()}
+        current = kept | written | {NO_BUCKET: f"{path}/columns"}
+        self.write_table(self.spark.createDataFrame(list(current.items()), "bucket int, path string"), f"{name}_buckets")
+        return self.read_buckets(name)
+
     # ---- append-only batch tables ---------------------------------------------------
 
     def _batch_root(self, name: str) -> str:

@@ -1,5 +1,6 @@
 """Physical-plan checks: the relational jobs stay in the JVM, prune columns at the
-Parquet scan and push filters into it."""
+Parquet scan and push filters into it. Exact quantiles and correlations are not among
+them: they add up small NumPy tables, one per task."""
 
 from __future__ import annotations
 
@@ -16,11 +17,10 @@ RELATIONAL = [
     features.outfield_ratings,
     features.rating_rejects,
     features.verdict_rejects,
-    profiling.column_quantiles,
+    profiling.null_counts,
     reports.match_coverage,
     reports.late_submissions,
     reports.filter_funnel,
-    analysis.correlation_matrix,
     analysis.stratified_folds,
     analysis.mean_score_auc,
 ]
@@ -33,7 +33,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("job", RELATIONAL, ids=[j.__name__ for j in RELATIONAL])
 def test_no_python_evaluation(spark, job):
     plan = _plan(job(spark, tables_dir(SCALE)))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow"):
         assert node not in plan
 
 
