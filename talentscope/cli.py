@@ -10,17 +10,23 @@ import inspect
 
 from talentscope.plans import (
     analysis,
+    consensus,
     features,
+    history,
     incremental,
     ingest,
     modelling,
+    players,
     profiling,
     reports,
     tuning,
+    voting,
 )
 from talentscope.streaming import jobs as streaming
 
-_MODULES = [features, incremental, profiling, reports, analysis, ingest, modelling, tuning, streaming]
+_MODULES = [
+    features, incremental, profiling, reports, analysis, ingest, modelling, tuning, history, players, consensus, voting, streaming,
+]
 
 
 def available_jobs() -> dict[str, object]:
