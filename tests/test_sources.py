@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from conftest import rows_of_spark, tables_dir
 from pyspark.sql import functions as F
 
@@ -55,3 +57,15 @@ def test_store_versions_and_batches(spark, tmp_path):
     store.append_batch("b", {"rows": (spark.range(2), None)})
     store.append_batch("b", {"rows": (spark.range(3), None)})
     assert store.read_batches("b", "rows", schema).count() == 5
+
+
+def test_store_writes_beside_unfinished_and_concurrent_writers(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.write_table(spark.range(1), "t")
+    # Made up for the test: files of a writer that died before it committed version 2.
+    spark.range(9).write.parquet(str(tmp_path / "store/tables/t/v000002"))
+    assert store.write_table(spark.range(2), "t").count() == 2
+    with ThreadPoolExecutor(6) as pool:
+        written = list(pool.map(lambda n: store.write_table(spark.range(n), "t").count(), range(3, 9)))
+    assert written == list(range(3, 9))
+    assert store.read_table("t").count() in written
