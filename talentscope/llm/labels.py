@@ -1,4 +1,4 @@
-"""Labelled samples of bounded size for training, and the rule that holds labels out."""
+"""Labelled documents for training, and the rule that holds labels out."""
 
 from __future__ import annotations
 
@@ -14,6 +14,24 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds == fold
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """doc_id and label, 0 or 1, of every labelled document; one labelled more than once has its larger label."""
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+    return known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+
+
+def dealt_parts(rows: DataFrame, counts: dict[int, int], part_rows: int) -> DataFrame:
+    """Deal all rows, by a hash of doc_id, into parts of about part_rows rows of each label, numbered in column `part`.
+
+    counts has the number of rows of label 0 and of label 1. The rows of the rarer label go to
+    several parts, so that each part holds both.
+    """
+    parts = {label: -(-count // part_rows) for label, count in counts.items()}
+    own = F.when(F.col("label") == 1, parts[1]).otherwise(parts[0]).cast("long")
+    first = F.pmod(F.xxhash64("doc_id"), own)
+    return rows.withColumn("part", F.explode(F.sequence(first, F.lit(max(parts.values()) - 1).cast("long"), own)))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
     """Documents with label 0 or 1, at most per_class of each, chosen by a hash of their ids.
 
@@ -21,8 +39,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     label; labels that are null or belong to no document are not used. Only the sampled
     ids, whose number per_class bounds, are sent to all tasks.
     """
-    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-    known = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    known = known_labels(labels, label)
     order = F.xxhash64("doc_id")
     chosen = [known.where(F.col("label") == value).orderBy(order, "doc_id").limit(per_class) for value in (0, 1)]
     ids = F.broadcast(chosen[0].unionByName(chosen[1]))

@@ -2,23 +2,30 @@
 
 Each pair holds a good and a poor text. The chance that the good one is preferred is a
 logistic function of the difference of their scores, so the weights come from a logistic
-regression on feature differences. The cut between good and poor is a quantile of the
-scores: the share of poor rows among the labels.
+regression on feature differences. All labelled documents are dealt into parts that are
+fitted side by side, and the weights are the mean over the parts. The cut between good and
+poor is a quantile of the scores of all labelled documents: the share of poor ones.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentscope.llm.hashing import SPACE, text_slices, words_of
-from talentscope.llm.labels import SAMPLE_PER_CLASS, in_fold, labelled_sample
+from talentscope.llm.labels import dealt_parts, in_fold, known_labels
+from talentscope.operators.selection import values_at_ranks
 
+#: Rows of each kind that a part holds, about, and the preference pairs made of them.
+PART_ROWS = 4000
 PAIRS = 40_000
 NEWTON_STEPS = 25
 RIDGE = 1e-3
@@ -68,58 +75,79 @@ def text_measures(texts: pa.Array) -> np.ndarray:
 class QualityModel:
     """Score of a text: measures @ weights, less the cut between poor and good."""
 
-    centre: np.ndarray
-    scale: np.ndarray
     weights: np.ndarray
     cut: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        values = (text_measures(texts) - self.centre) / self.scale @ self.weights - self.cut
+        values = text_measures(texts) @ self.weights - self.cut
         return 1 / (1 + np.exp(-np.clip(values, -500, 500)))
 
 
-def fit(measures: np.ndarray, good: np.ndarray, poor_share: float) -> QualityModel:
-    """Learn weights of text measures from PAIRS preference pairs by Newton's method, then cut at the poor share's quantile.
-
-    Without both kinds of text nothing can be ranked: every text then scores 0.5.
-    """
-    centre, scale = (measures.mean(axis=0), measures.std(axis=0) + 1e-6) if len(measures) else (0.0, 1.0)
-    measures = (measures - centre) / scale
-    weights = np.zeros(measures.shape[1])
-    if not good.any() or good.all():
-        return QualityModel(centre, scale, weights, 0.0)
+def preference_weights(measures: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Learn weights of standardised measures by Newton's method from preference pairs in which every row takes part."""
     draw = np.random.default_rng(7)
-    better, worse = (measures[draw.choice(np.flatnonzero(side), PAIRS)] for side in (good, ~good))
-    difference = better - worse
+    pairs = max(PAIRS, len(good))
+    better, worse = (measures[np.resize(draw.permutation(np.flatnonzero(side)), pairs)] for side in (good, ~good))
+    difference, weights = better - worse, np.zeros(measures.shape[1])
     for _ in range(NEWTON_STEPS):
         doubt = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
-        slope = RIDGE * weights - difference.T @ doubt / PAIRS
-        curve = (difference.T * (doubt * (1 - doubt))) @ difference / PAIRS + RIDGE * np.eye(len(weights))
+        slope = RIDGE * weights - difference.T @ doubt / pairs
+        curve = (difference.T * (doubt * (1 - doubt))) @ difference / pairs + RIDGE * np.eye(len(weights))
         weights = weights - np.linalg.solve(curve, slope)
-    scores = measures @ weights
-    # The sample holds the two kinds in its own proportion; weigh them as in the labels.
-    share = np.where(good, (1 - poor_share) / good.sum(), poor_share / (~good).sum())
-    order = np.argsort(scores)
-    place = min(int(np.searchsorted(np.cumsum(share[order]), poor_share)), len(order) - 2)
-    return QualityModel(centre, scale, weights, float(scores[order][place : place + 2].mean()))
+    return weights
+
 
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
-def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
-    """Fit on a sample of at most per_class good and per_class poor labelled documents.
 
-    Texts are measured where they are; only their measures go to the driver.
+def fit(rows: DataFrame, part_rows: int = PART_ROWS) -> QualityModel:
+    """Fit on all rows, which have doc_id, measures and label (1 for good).
+
+    Without both kinds of text nothing can be ranked: every text then scores 0.5.
+    """
+    width = text_measures(pa.array([""])).shape[1]
+    counts = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return QualityModel(np.zeros(width), 0.0)
+    parts = dealt_parts(rows, counts, part_rows)
+    cells = [F.col("measures")[place] for place in range(width)]
+    moments = parts.agg(*[F.avg(cell) for cell in cells], *[F.stddev_pop(cell) for cell in cells]).first()
+    centre, scale = np.array(moments[:width]), np.array(moments[width:]) + 1e-6
+
+    def fit_part(part: pa.Table) -> pa.Table:
+        part = part.sort_by("doc_id")
+        good = part.column("label").to_numpy().astype(bool)
+        both = good.any() and not good.all()
+        weights = [preference_weights((_matrix(part.column("measures")) - centre) / scale, good)] if both else []
+        number = part.column("part").slice(0, len(weights)).combine_chunks()
+        return pa.table({"part": number, "weights": pa.array(weights, pa.list_(pa.float64()))})
+
+    fitted = parts.groupBy("part").applyInArrow(fit_part, "part long, weights array<double>").collect()
+    weights = np.mean([row["weights"] for row in sorted(fitted)], axis=0) / scale
+    score = functools.reduce(operator.add, [cell * float(weight) for cell, weight in zip(cells, weights, strict=True)])
+    last_poor = min(counts[0] - 1, sum(counts.values()) - 2)
+    found, _ = values_at_ranks(rows.select(score.alias("score")), ["score"], lambda _: (last_poor, last_poor + 1))["score"]
+    return QualityModel(weights, sum(found.values()) / 2)
+
+
+def train_quality(docs: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) -> QualityModel:
+    """Fit on every document that is labelled good or poor.
+
+    Texts are measured where they are; only their measures meet the labels.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             measures = pa.array(list(text_measures(batch.column("text"))), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([measures, batch.column("label")], names=["measures", "label"])
-
-    counts = {row["quality"]: row["count"] for row in labels.where("quality in (0, 1)").groupBy("quality").count().collect()}
-    sample = labelled_sample(docs, labels, "quality", per_class).mapInArrow(measure, "measures array<double>, label int").toArrow()
-    good = sample.column("label").to_numpy().astype(bool)
-    measures = sample.column("measures").combine_chunks().flatten().to_numpy().reshape(len(good), -1) if len(good) else text_measures(pa.array([], pa.string()))
-    return fit(measures, good, counts.get(0, 0) / max(1, sum(counts.values())))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), measures], names=["doc_id", "measures"])
+
+    measured = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, measures array<double>")
+    rows = measured.join(known_labels(labels, "quality"), "doc_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit(rows, part_rows)
+    finally:
+        rows.unpersist()
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:

@@ -12,10 +12,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from talentscope.llm import coder, decontamination, fingerprints, mixing, quality, repeats, similarity, substrings, suffixes, tokens, toxicity, webpages
+from talentscope.llm.labels import dealt_parts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, block int, label string"
 
@@ -280,6 +282,25 @@ def test_classifiers_on_held_out_texts(spark):
         assert len(held) > 100 and np.mean([r.predicted == texts[r.doc_id][truth] for r in held]) > 0.95
 
 
+def test_quality_is_learnt_from_every_labelled_document(spark):
+    draw = random.Random(2)
+    texts = [" ".join(w + "#" * (draw.random() < i % 7 / 10) for w in made_up_words(i, 40 + i % 61).split()) + "a" * i for i in range(900)]
+    marks = [(i, int(draw.random() > i % 7 / 6)) for i in range(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame(marks, "doc_id long, quality int")
+    model = quality.train_quality(docs, labels, 40)
+    rejected = (model.scores(pa.array(texts)) < quality.THRESHOLD).sum()
+    assert rejected == sum(not good for _, good in marks)
+
+
+def test_rows_are_dealt_whole_into_parts_that_hold_both_labels(spark):
+    rows = spark.range(1000).selectExpr("id AS doc_id", "int(id % 10 = 0) AS label")
+    dealt = dealt_parts(rows, {0: 900, 1: 100}, 90).collect()
+    assert {row.doc_id for row in dealt} == set(range(1000))
+    assert {(row.part, row.label) for row in dealt} == {(part, label) for part in range(10) for label in (0, 1)}
+    assert len([row for row in dealt if row.label == 0]) == 900
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
