@@ -32,6 +32,15 @@ def test_first_trees_are_the_shorter_model_and_share_is_drawn_per_tree():
     assert boosting.fit(rows, np.ones(200), params).scores(rows).min() > 0.99
 
 
+def test_only_nodes_that_may_be_split_are_counted(monkeypatch):
+    rows, labels = made_up_rows(200)
+    counted, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda bins, *rest, **named: counted.append(len(bins)) or count(bins, *rest, **named))
+    (tree,) = boosting.fit(rows, labels, boosting.BoostingParams(trees=1, rate=0.1, depth=1, leaves=2)).trees
+    assert len(tree.left) == 3
+    assert sum(counted) <= 2 * rows.size
+
+
 def test_models_are_fitted_by_task(spark):
     rows, labels = made_up_rows(300)
     table = spark.createDataFrame([(i % 3, r.tolist(), int(y)) for i, (r, y) in enumerate(zip(rows, labels, strict=True))], "task int, features array<double>, label int")
