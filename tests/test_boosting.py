@@ -5,8 +5,11 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
+from conftest import tables_dir
 
 from talentscope.operators import boosting
+from talentscope.plans import modelling, tuning
+from talentscope.sources.store import STORE_CONF
 
 
 def made_up_rows(n: int = 600) -> tuple[np.ndarray, np.ndarray]:
@@ -46,3 +49,17 @@ def test_models_are_fitted_by_task(spark):
     table = spark.createDataFrame([(i % 3, r.tolist(), int(y)) for i, (r, y) in enumerate(zip(rows, labels, strict=True))], "task int, features array<double>, label int")
     params = [replace(boosting.PRESETS["gbm"], trees=n) for n in (1, 2, 3, 4)]
     assert [len(model.trees) for model in boosting.fit_models(table, 100, params)] == [1, 2, 3, 0]
+
+
+def test_the_tuned_models_error_builds_the_feature_table_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tuning, "TREE_COUNTS", [2, 4])
+    monkeypatch.setattr(tuning, "GRID", [(rate, trees, share) for rate in tuning.LEARNING_RATES for trees in (2, 4) for share in tuning.FEATURE_FRACTIONS])
+    built, build = [], modelling.write_feature_table
+    for plan in (modelling, tuning):
+        monkeypatch.setattr(plan, "write_feature_table", lambda *given: built.append(given) or build(*given), raising=False)
+    spark.conf.set(STORE_CONF, str(tmp_path))
+    try:
+        assert 0 <= tuning.cv_rmse(spark, tables_dir("sf0.001")).first().rmse <= 1
+    finally:
+        spark.conf.unset(STORE_CONF)
+    assert len(built) == 1
