@@ -63,3 +63,16 @@ def test_forests_learn_however_they_are_dealt(spark):
         label, scores = _scores(spark, params, task_rows)
         assert np.mean((scores > 0.5) == label) > 0.85
         assert len(set(scores.tolist())) > 5
+
+
+def test_a_saved_forest_gives_the_scores_of_its_trees(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    features, label = _rows(900)
+    df = spark.createDataFrame([(i, int(one), row.tolist()) for i, (row, one) in enumerate(zip(features, label, strict=True))], "row long, label int, features array<double>")
+    found = []
+    for task_rows in (10_000, 60):
+        forests.fit(df, WIDTH, len(label), forests.PRESETS["tree"], task_rows).save(f"{tmp_path}/{task_rows}")
+        scored = forests.Forest.load(spark, f"{tmp_path}/{task_rows}").scores(df.select("row", "features"), WIDTH).collect()
+        found.append([row.score for row in sorted(scored)])
+    assert len(found[0]) == len(label) and found[0] == found[1]
+    assert np.mean((np.array(found[0]) > 0.5) == label) > 0.98
